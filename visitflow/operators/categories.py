@@ -84,12 +84,13 @@ def daily_category_scorecard(actions: DataFrame) -> DataFrame:
     return _counts(category_mentions(actions, ("date",)), ["date", "category_id"])
 
 
-_RANK_ORDER = [
-    F.col("click_count").desc(),
-    F.col("order_count").desc(),
-    F.col("payment_count").desc(),
-    F.col("category_id").asc(),
-]
+def _rank_order():
+    return [
+        F.col("click_count").desc(),
+        F.col("order_count").desc(),
+        F.col("payment_count").desc(),
+        F.col("category_id").asc(),
+    ]
 
 
 def ranked_categories(scorecard: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def ranked_categories(scorecard: DataFrame) -> DataFrame:
     The ranking window is global. Its input has one row per category, so its
     size is that of the category catalogue, not of the log.
     """
-    return scorecard.withColumn("rank", F.row_number().over(Window.orderBy(*_RANK_ORDER)).cast("int"))
+    return scorecard.withColumn("rank", F.row_number().over(Window.orderBy(*_rank_order())).cast("int"))
 
 
 def top_categories(scorecard: DataFrame, n: int = 10) -> DataFrame:
@@ -107,8 +108,8 @@ def top_categories(scorecard: DataFrame, n: int = 10) -> DataFrame:
     `orderBy().limit()` plans as a top-k (TakeOrderedAndProject): each partition
     keeps its best n and only those reach the final merge.
     """
-    top = scorecard.orderBy(*_RANK_ORDER).limit(int(n))
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*_RANK_ORDER)).cast("int"))
+    top = scorecard.orderBy(*_rank_order()).limit(int(n))
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*_rank_order())).cast("int"))
 
 
 def session_category_clicks(actions: DataFrame) -> DataFrame:

@@ -369,3 +369,29 @@ SELECT string_agg(
   '|' ORDER BY step) AS conversion_rate
 FROM h WHERE step = last_step"""
 )
+
+# Rows the sink jobs store for task 0 with the default (whole-log, unfiltered) parameters.
+SINK_SESSION_STATS_SQL = "SELECT CAST(0 AS BIGINT) AS task_id, * FROM (\n" + SESSION_DISTRIBUTION_SQL + "\n)"
+SINK_SESSION_SAMPLE_SQL = (
+    COHORT_CTE
+    + """SELECT CAST(0 AS BIGINT) AS task_id, session_id, strftime(start_time, '%Y-%m-%d %H:%M:%S') AS start_time,
+  CASE WHEN len(search_keywords) > 0 THEN array_to_string(search_keywords, ',') END AS search_keywords,
+  CASE WHEN len(click_category_ids) > 0 THEN array_to_string(click_category_ids, ',') END AS click_category_ids
+FROM sample"""
+)
+SINK_SESSION_DETAIL_SQL = """SELECT CAST(0 AS BIGINT) AS task_id, user_id, session_id, page_id,
+  strftime(action_time, '%Y-%m-%d %H:%M:%S') AS action_time, search_keyword, click_category_id, click_product_id,
+  array_to_string(order_category_ids, ',') AS order_category_ids,
+  array_to_string(order_product_ids, ',') AS order_product_ids,
+  array_to_string(pay_category_ids, ',') AS pay_category_ids,
+  array_to_string(pay_product_ids, ',') AS pay_product_ids
+FROM (
+""" + SESSION_DETAILS_SQL + "\n)"
+SINK_TOP_CATEGORIES_SQL = (
+    COHORT_CTE
+    + "SELECT CAST(0 AS BIGINT) AS task_id, category_id, click_count, order_count, payment_count FROM top_cats"
+)
+SINK_TOP_SESSIONS_SQL = (
+    COHORT_CTE + "SELECT CAST(0 AS BIGINT) AS task_id, category_id, session_id, click_count FROM winners"
+)
+SINK_CONVERSION_SQL = "SELECT CAST(0 AS BIGINT) AS task_id, conversion_rate FROM (\n" + CONVERSION_SUMMARY_SQL + "\n)"
