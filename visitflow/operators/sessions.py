@@ -18,9 +18,13 @@ from visitflow.schemas import COHORT_COLUMNS, SESSION_COLUMNS
 from visitflow.sources.tasks import TaskParams
 
 
-def session_summary(actions: DataFrame) -> DataFrame:
-    """One row per session: least user, sorted keyword and click sets, start, end, duration, action count."""
-    agg = actions.groupBy("session_id").agg(
+def session_summary(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per session: least user, sorted keyword and click sets, start, end, duration, action count.
+
+    `by` adds leading grouping columns, for example a task id when one pass
+    summarises the sessions of many tasks at once.
+    """
+    agg = actions.groupBy(*by, "session_id").agg(
         F.min("user_id").alias("user_id"),
         F.sort_array(F.collect_set("search_keyword")).alias("search_keywords"),
         F.sort_array(F.collect_set("click_category_id")).alias("click_category_ids"),
@@ -29,6 +33,7 @@ def session_summary(actions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("step_length"),
     )
     return agg.select(
+        *by,
         "session_id",
         "user_id",
         "search_keywords",

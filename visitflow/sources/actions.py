@@ -20,8 +20,20 @@ REJECT_REASONS = ["no_session", "bad_date", "bad_time", "bad_list"]
 
 
 def read_raw_actions(spark: SparkSession, path: str) -> DataFrame:
-    """The raw log at `path` (Parquet), read with its declared schema."""
-    return spark.read.schema(RAW_ACTIONS).parquet(path)
+    """The raw log at `path` (Parquet), read with its declared schema.
+
+    A small log can arrive as a file with a single row group, which Spark scans
+    as one task; validation would then run on one core. When the scan has fewer
+    splits than the session has cores, rows are hash-distributed by session id
+    first. That key is the one every later aggregate, semi join and window
+    clusters on, so they reuse this distribution instead of shuffling again. A
+    large log has many splits and is read as it lies.
+    """
+    raw = spark.read.schema(RAW_ACTIONS).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        raw = raw.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "session_id")
+    return raw
 
 
 def _reason() -> Column:
