@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitflow.operators import approx
 from visitflow.operators import categories as cat
 from visitflow.operators import distribution as dist
 from visitflow.operators import flows
@@ -343,3 +344,24 @@ def page_conversion(spark: SparkSession, tables: str, start=None, end=None, flow
 
 def conversion_summary(spark: SparkSession, tables: str, start=None, end=None, flow=DEFAULT_FLOW) -> DataFrame:
     return flows.conversion_summary(_conversion(_ranged(spark, tables, start, end), flow))
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_distinct_sessions_per_category(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    return approx.approx_distinct_sessions_per_category(_ranged(spark, tables, start, end))
+
+
+def approx_visit_length_quantiles(
+    spark: SparkSession, tables: str, start=None, end=None, probabilities=(0.5, 0.9, 0.99)
+) -> DataFrame:
+    return approx.approx_visit_length_quantiles(session_summary(spark, tables, start, end), probabilities)
+
+
+def approx_daily_active_users(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    return approx.approx_daily_active_users(_ranged(spark, tables, start, end))
+
+
+def approx_top_keywords(spark: SparkSession, tables: str, start=None, end=None, k: int = 20) -> DataFrame:
+    return approx.approx_top_keywords(_ranged(spark, tables, start, end), k)

@@ -395,3 +395,10 @@ SINK_TOP_SESSIONS_SQL = (
     COHORT_CTE + "SELECT CAST(0 AS BIGINT) AS task_id, category_id, session_id, click_count FROM winners"
 )
 SINK_CONVERSION_SQL = "SELECT CAST(0 AS BIGINT) AS task_id, conversion_rate FROM (\n" + CONVERSION_SUMMARY_SQL + "\n)"
+
+# Keyword counts are exact, so the top 20 (ties by keyword) can be stated directly.
+APPROX_TOP_KEYWORDS_SQL = (
+    VALID_ACTIONS_CTE
+    + """SELECT search_keyword AS keyword, CAST(count(*) AS DOUBLE) AS searches FROM actions
+WHERE search_keyword IS NOT NULL GROUP BY 1 ORDER BY searches DESC, keyword ASC LIMIT 20"""
+)
