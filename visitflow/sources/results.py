@@ -10,6 +10,8 @@ would instead leave stale rows behind when the new result has no rows.)
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,25 @@ def results_root(spark: SparkSession, warehouse: str | None = None) -> str:
     return warehouse.rstrip("/")
 
 
+def job_folder(spark: SparkSession, out: str | None, name: str, source: str) -> str:
+    """`out`, or a folder for job `name` under the results root keyed by its input.
+
+    Stateful jobs (streams, upserts) keep progress next to their output; keying
+    the default folder by the input path keeps runs over different inputs apart.
+    """
+    if out is not None:
+        return out.rstrip("/")
+    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{results_root(spark)}/{name}/{key}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def write_task_rows(df: DataFrame, root: str, table: str, task_id: int) -> None:
     """Replace task `task_id`'s rows of `table` with `df` (which has no task_id column)."""
     df.write.mode("overwrite").parquet(f"{root}/{table}/task_id={int(task_id)}")
