@@ -65,11 +65,25 @@ SCORECARD = T.StructType(
 )
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_log_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The raw log files under `source` as a stream, with the declared schema."""
+    """The raw log files under folder `source` as a stream, with the declared schema.
+
+    A file stream watches a folder; when `source` names a single file, its
+    folder is watched with a filter matching that file's name only.
+    """
     reader = spark.readStream.schema(RAW_ACTIONS)
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    if _is_file(spark, source):
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
