@@ -402,3 +402,30 @@ APPROX_TOP_KEYWORDS_SQL = (
     + """SELECT search_keyword AS keyword, CAST(count(*) AS DOUBLE) AS searches FROM actions
 WHERE search_keyword IS NOT NULL GROUP BY 1 ORDER BY searches DESC, keyword ASC LIMIT 20"""
 )
+
+# One row per outcome of validating the whole log.
+INGEST_ACTIONS_SQL = (
+    VALID_ACTIONS_CTE
+    + """SELECT coalesce(reason, 'accepted') AS outcome, CAST(count(*) AS BIGINT) AS row_count
+FROM classified GROUP BY 1"""
+)
+
+# The continuous and incremental jobs, once caught up, equal their batch counterparts over the whole log.
+STREAM_INGEST_ACTIONS_SQL = NORMALIZE_ACTIONS_SQL
+STREAM_SESSION_SUMMARY_SQL = SESSION_SUMMARY_SQL
+SESSION_SUMMARY_UPSERT_SQL = SESSION_SUMMARY_SQL
+STREAM_PAGE_TRANSITIONS_SQL = PAGE_TRANSITIONS_SQL
+STREAM_CATEGORY_SCORECARD_SQL = (
+    VALID_ACTIONS_CTE
+    + r""",
+m AS (
+  SELECT click_category_id AS category_id, 'click' AS kind FROM actions WHERE click_category_id IS NOT NULL
+  UNION ALL SELECT unnest(order_category_ids), 'order' FROM actions
+  UNION ALL SELECT unnest(pay_category_ids), 'pay' FROM actions
+)
+SELECT category_id,
+  CAST(count(*) FILTER (WHERE kind = 'click') AS BIGINT) AS click_count,
+  CAST(count(*) FILTER (WHERE kind = 'order') AS BIGINT) AS order_count,
+  CAST(count(*) FILTER (WHERE kind = 'pay') AS BIGINT) AS payment_count
+FROM m WHERE category_id IS NOT NULL GROUP BY 1"""
+)
