@@ -42,10 +42,20 @@ def list_items(c: Column | str) -> Column:
     return F.when(trimmed != "", F.split(trimmed, ",", -1))
 
 
+DIGIT_LIST = r"^[0-9]+(,[0-9]+)*$"
+LONG_RUN = r"[0-9]{19}"
+
+
 def id_list_ok(c: Column | str) -> Column:
-    """True when every item of a comma list is a BIGINT written in digits only."""
-    items = list_items(c)
-    ok = F.forall(items, lambda x: x.rlike(DIGITS) & x.try_cast("bigint").isNotNull())
+    """True when every item of a comma list is a BIGINT written in digits only.
+
+    One anchored pattern checks the shape of the whole list; only a list with an
+    item of 19 or more digits (which may not fit a BIGINT) is split and cast.
+    """
+    c = _col(c)
+    trimmed = F.regexp_replace(F.regexp_replace(c, "^,", ""), ",$", "")
+    fits = F.forall(F.split(trimmed, ",", -1), lambda x: x.try_cast("bigint").isNotNull())
+    ok = (trimmed == "") | (trimmed.rlike(DIGIT_LIST) & (~trimmed.rlike(LONG_RUN) | fits))
     return F.coalesce(ok, F.lit(True))
 
 
