@@ -429,3 +429,67 @@ SELECT category_id,
   CAST(count(*) FILTER (WHERE kind = 'pay') AS BIGINT) AS payment_count
 FROM m WHERE category_id IS NOT NULL GROUP BY 1"""
 )
+
+# Typed parameters of every task, parsed from the JSON text with exact-case keys.
+TASK_PARAMS_SQL = r"""
+WITH base AS (
+  SELECT task_id, task_type, task_param,
+    CASE WHEN task_param IS NOT NULL AND json_valid(task_param) AND json_type(task_param::JSON) = 'OBJECT'
+         THEN task_param::JSON END AS j
+  FROM task_info
+),
+vals AS (
+  SELECT task_id, task_type, j,
+    json_extract(j, '$."select_start_date"') AS v_start,
+    json_extract(j, '$."select_end_date"') AS v_end,
+    json_extract(j, '$."min_Age"') AS v_min,
+    json_extract(j, '$."max_Age"') AS v_max,
+    json_extract(j, '$."occupations"') AS v_occ,
+    json_extract(j, '$."cities"') AS v_city,
+    json_extract(j, '$."gender"') AS v_gender,
+    json_extract(j, '$."keywords"') AS v_kw,
+    json_extract(j, '$."categoryIds"') AS v_cat,
+    json_extract(j, '$."target_PageFlow"') AS v_flow
+  FROM base
+),
+texts AS (
+  SELECT *,
+    CASE WHEN json_type(v_start) = 'NULL' THEN NULL WHEN json_type(v_start) IN ('ARRAY', 'OBJECT') THEN v_start::VARCHAR ELSE json_extract_string(v_start, '$') END AS t_start,
+    CASE WHEN json_type(v_end) = 'NULL' THEN NULL WHEN json_type(v_end) IN ('ARRAY', 'OBJECT') THEN v_end::VARCHAR ELSE json_extract_string(v_end, '$') END AS t_end,
+    CASE WHEN json_type(v_min) IN ('ARRAY', 'OBJECT', 'NULL') THEN NULL ELSE json_extract_string(v_min, '$') END AS t_min,
+    CASE WHEN json_type(v_max) IN ('ARRAY', 'OBJECT', 'NULL') THEN NULL ELSE json_extract_string(v_max, '$') END AS t_max,
+    CASE WHEN json_type(v_gender) = 'NULL' THEN NULL ELSE json_extract_string(v_gender, '$') END AS t_gender
+  FROM vals
+),
+items AS (
+  SELECT *,
+    CASE WHEN json_type(v_occ) = 'ARRAY' THEN json_extract_string(v_occ, '$[*]') ELSE string_split(json_extract_string(v_occ, '$'), ',') END AS i_occ,
+    CASE WHEN json_type(v_city) = 'ARRAY' THEN json_extract_string(v_city, '$[*]') ELSE string_split(json_extract_string(v_city, '$'), ',') END AS i_city,
+    CASE WHEN json_type(v_kw) = 'ARRAY' THEN json_extract_string(v_kw, '$[*]') ELSE string_split(json_extract_string(v_kw, '$'), ',') END AS i_kw,
+    CASE WHEN json_type(v_cat) = 'ARRAY' THEN json_extract_string(v_cat, '$[*]') ELSE string_split(json_extract_string(v_cat, '$'), ',') END AS i_cat,
+    CASE WHEN json_type(v_flow) = 'ARRAY' THEN json_extract_string(v_flow, '$[*]') ELSE string_split(json_extract_string(v_flow, '$'), ',') END AS i_flow
+  FROM texts
+),
+typed AS (
+  SELECT task_id, task_type, j,
+    CASE WHEN regexp_full_match(t_start, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(t_start, '%Y-%m-%d') AS DATE) END AS start_date,
+    CASE WHEN regexp_full_match(t_end, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(t_end, '%Y-%m-%d') AS DATE) END AS end_date,
+    CASE WHEN regexp_full_match(t_min, '-?[0-9]+') THEN try_cast(t_min AS INTEGER) END AS lo,
+    CASE WHEN regexp_full_match(t_max, '-?[0-9]+') THEN try_cast(t_max AS INTEGER) END AS hi,
+    nullif(list_filter(i_occ, lambda x: x IS NOT NULL AND x <> ''), []) AS occupations,
+    nullif(list_filter(i_city, lambda x: x IS NOT NULL AND x <> ''), []) AS cities,
+    nullif(t_gender, '') AS gender,
+    nullif(list_filter(i_kw, lambda x: x IS NOT NULL AND x <> ''), []) AS keywords,
+    list_transform(list_filter(i_cat, lambda x: regexp_full_match(x, '-?[0-9]+') AND try_cast(x AS BIGINT) IS NOT NULL), lambda x: CAST(x AS BIGINT)) AS category_ids,
+    list_transform(list_filter(i_flow, lambda x: regexp_full_match(x, '-?[0-9]+') AND try_cast(x AS BIGINT) IS NOT NULL), lambda x: CAST(x AS BIGINT)) AS page_flow
+  FROM items
+)
+SELECT task_id, task_type, start_date, end_date,
+  CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN lo END AS min_age,
+  CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN hi END AS max_age,
+  occupations, cities, gender, keywords, category_ids, page_flow,
+  CASE WHEN j IS NULL THEN 'bad_json'
+       WHEN start_date IS NULL OR end_date IS NULL THEN 'no_dates'
+       WHEN task_type = 'page' AND coalesce(len(page_flow), 0) < 2 THEN 'bad_flow' END AS problem
+FROM typed
+"""
