@@ -155,3 +155,10 @@ def test_cohort_filters(spark, ranged, params, expected):
 def test_start_time_type(ranged):
     row = ses.session_summary(ranged).where("session_id = 's3'").collect()[0]
     assert row.start_time == dt.datetime(2024, 1, 1, 10, 0, 0)
+
+
+def test_top_session_details_distinct(details):
+    top = cat.top_categories(cat.category_scorecard(details), 10)
+    clicks = cat.top_category_session_clicks(cat.session_category_clicks(details), top)
+    winners = cat.top_sessions_per_category(clicks, 10)
+    assert cat.top_session_details(details, winners, distinct_sessions=True).count() == 11

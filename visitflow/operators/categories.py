@@ -143,11 +143,18 @@ def top_sessions_per_category(top_clicks: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def top_session_details(details: DataFrame, winners: DataFrame, max_winners: int = 100) -> DataFrame:
+def top_session_details(
+    details: DataFrame, winners: DataFrame, max_winners: int = 100, distinct_sessions: bool = False
+) -> DataFrame:
     """Cohort actions of each chosen session, once per category it was chosen for.
 
-    The winners are at most top_categories x top_sessions rows, so they are broadcast.
+    With `distinct_sessions`, each chosen session's actions appear once (a semi
+    join) and carry no category. The winners are at most top_categories x
+    top_sessions rows, so they are broadcast.
     """
+    if distinct_sessions:
+        ids = broadcast_if_bounded(winners.select("session_id").distinct(), max_winners)
+        return details.join(ids, "session_id", "left_semi").select(*ACTION_COLUMNS)
     chosen = broadcast_if_bounded(winners.select("session_id", "category_id"), max_winners)
     return details.join(chosen, "session_id", "inner").select(*ACTION_COLUMNS, "category_id")
 

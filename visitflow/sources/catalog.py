@@ -30,3 +30,24 @@ def tasks(spark: SparkSession, tables: str) -> DataFrame:
     from visitflow.sources.tasks import read_tasks
 
     return read_tasks(spark, table_path(tables, TASKS_TABLE))
+
+
+def register_views(spark: SparkSession, tables: str, typed: bool = True) -> list[str]:
+    """Expose the inputs to SQL as temporary views and return their names.
+
+    `user_visit_action` is the raw log; with `typed` (the default) the validated,
+    typed log is also exposed as `actions`. Queries can then use Spark SQL with
+    named parameters, for example
+    `spark.sql("SELECT count(*) FROM actions WHERE date BETWEEN :a AND :b", args={...})`.
+    """
+    from visitflow.sources.actions import normalize_actions
+
+    raw = raw_actions(spark, tables)
+    raw.createOrReplaceTempView(ACTIONS_TABLE)
+    users(spark, tables).createOrReplaceTempView(USERS_TABLE)
+    tasks(spark, tables).createOrReplaceTempView(TASKS_TABLE)
+    names = [ACTIONS_TABLE, USERS_TABLE, TASKS_TABLE]
+    if typed:
+        normalize_actions(raw).createOrReplaceTempView("actions")
+        names.append("actions")
+    return names
