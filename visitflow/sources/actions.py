@@ -30,8 +30,13 @@ def read_raw_actions(spark: SparkSession, path: str) -> DataFrame:
     large log has many splits and is read as it lies.
     """
     raw = spark.read.schema(RAW_ACTIONS).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = raw.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) read the log as it lies.
+        return raw
+    if splits < cores:
         raw = raw.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "session_id")
     return raw
 
