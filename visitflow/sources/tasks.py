@@ -154,7 +154,9 @@ class TaskParams:
 
 def load_task(tasks: DataFrame, task_id: int, task_type: str) -> TaskParams:
     """Parameters of one runnable task of the given type; anything else raises TaskError."""
-    rows = task_params(task_lookup(tasks, task_id)).collect()
+    rows = task_params(tasks.where(F.col("task_id") == F.lit(task_id))).limit(2).collect()
+    if not rows:
+        raise TaskError(f"task {task_id} does not exist")
     row = rows[0]
     if row["task_type"] != task_type:
         raise TaskError(f"task {task_id} is of type {row['task_type']!r}, not {task_type!r}")
