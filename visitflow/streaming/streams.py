@@ -12,11 +12,12 @@ resumes where it left off:
   same idempotent merge as the daily upsert, keyed by the micro-batch id, so a
   replayed batch changes nothing and late rows update their sessions whenever
   they arrive (no watermark drops them).
-* `stream_page_transitions` keeps a per-micro-batch log of (session, time, page)
-  and, for the sessions a batch touches, recomputes their adjacent pairs from
-  that log, so a late row between two earlier rows replaces the pair it splits.
-  Per-session pair counts live in a table bucketed by session hash; a batch
-  rewrites only the buckets of the sessions it touched.
+* `stream_page_transitions` keeps a log of (session, time, page) partitioned by
+  micro-batch and action day and, for the sessions a batch touches, recomputes
+  their adjacent pairs from the days those sessions span, so a late row between
+  two earlier rows replaces the pair it splits. Per-session pair counts live in
+  a table bucketed by session hash; a batch rewrites only the buckets of the
+  sessions it touched.
 
 `run_until_caught_up` drives a query with an available-now trigger: it
 processes every file present and stops, which is how a scheduled job (or a
@@ -25,6 +26,7 @@ test) runs a stream to completion.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +48,18 @@ PAGE_LOG = T.StructType(
         T.StructField("page_id", T.LongType()),
     ]
 )
+# The page log as stored: partitioned by micro-batch and by the day of the action.
+PAGE_LOG_STORED = T.StructType(
+    list(PAGE_LOG.fields) + [T.StructField("epoch", T.IntegerType()), T.StructField("day", T.DateType())]
+)
+SESSION_SPANS = T.StructType(
+    [
+        T.StructField("session_id", T.StringType()),
+        T.StructField("first_day", T.DateType()),
+        T.StructField("last_day", T.DateType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
 SESSION_PAIRS = T.StructType(
     [
         T.StructField("session_id", T.StringType()),
@@ -185,34 +199,69 @@ def _bucket():
     return F.pmod(F.xxhash64("session_id"), F.lit(PAIR_BUCKETS)).cast("int")
 
 
-def update_session_pairs(spark: SparkSession, out: str, rows: DataFrame, epoch: int) -> None:
-    """Log one micro-batch of (session, time, page) rows and refresh the pair counts of its sessions."""
-    rows.select("session_id", "action_time", "page_id").write.mode("overwrite").parquet(
-        f"{out}/page_log/epoch={int(epoch)}"
-    )
-    log = spark.read.schema(PAGE_LOG).parquet(f"{out}/page_log")
-    touched = rows.select("session_id").distinct()
-    history = log.join(touched, "session_id", "left_semi")
-    fresh = (
-        flows.transition_pairs(history)
-        .groupBy("session_id", "from_page", "to_page")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("transitions"))
-        .withColumn("bucket", _bucket())
-    )
-    table = f"{out}/session_pairs"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{out}/_checkpoints/lineage")
+def _replace_buckets(spark: SparkSession, table: str, schema: T.StructType, touched: DataFrame, fresh: DataFrame) -> None:
+    """Replace the rows of the touched sessions in a session-bucketed table with `fresh`.
+
+    Only the buckets holding touched sessions are rewritten; the merged rows are
+    checkpointed first so the write does not read the partitions it replaces.
+    """
+    columns = [f.name for f in schema.fields]
     buckets = touched.select(_bucket().alias("bucket")).distinct()
     if path_exists(spark, table):
-        existing = spark.read.schema(SESSION_PAIRS).parquet(table)
+        existing = spark.read.schema(schema).parquet(table)
         kept = existing.join(F.broadcast(buckets), "bucket", "left_semi").join(touched, "session_id", "left_anti")
-        merged = kept.unionByName(fresh.select(*[f.name for f in SESSION_PAIRS.fields]))
+        merged = kept.select(*columns).unionByName(fresh.select(*columns))
     else:
-        merged = fresh.select(*[f.name for f in SESSION_PAIRS.fields])
+        merged = fresh.select(*columns)
     merged = merged.checkpoint(eager=True)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
+def update_session_pairs(spark: SparkSession, out: str, rows: DataFrame, epoch: int) -> None:
+    """Log one micro-batch of (session, time, page) rows and refresh the pair counts of its sessions.
+
+    The page log is partitioned by the day of each action, and a small table keeps
+    each session's first and last day. A batch re-reads only the days its touched
+    sessions span (partition pruning), so the work per batch follows the length of
+    those sessions, not the length of the whole log.
+    """
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{out}/_checkpoints/lineage")
+    rows = rows.select(
+        "session_id", "action_time", "page_id", F.to_date("action_time").alias("day")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{out}/page_log/epoch={int(epoch)}")
+        touched = rows.select("session_id").distinct()
+        spans = rows.groupBy("session_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        spans_table = f"{out}/session_spans"
+        if path_exists(spark, spans_table):
+            known = spark.read.schema(SESSION_SPANS).parquet(spans_table).join(touched, "session_id", "left_semi")
+            spans = (
+                spans.unionByName(known.select("session_id", "first_day", "last_day"))
+                .groupBy("session_id")
+                .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+            )
+        spans = spans.withColumn("bucket", _bucket()).checkpoint(eager=True)
+        # One value per day of the log at most.
+        days = [
+            r["day"]
+            for r in spans.select(F.explode(F.sequence("first_day", "last_day")).alias("day")).distinct().collect()
+        ]
+        log = spark.read.schema(PAGE_LOG_STORED).parquet(f"{out}/page_log").where(F.col("day").isin(days))
+        history = log.join(touched, "session_id", "left_semi")
+        fresh = (
+            flows.transition_pairs(history)
+            .groupBy("session_id", "from_page", "to_page")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("transitions"))
+            .withColumn("bucket", _bucket())
+        )
+        _replace_buckets(spark, f"{out}/session_pairs", SESSION_PAIRS, touched, fresh)
+        _replace_buckets(spark, spans_table, SESSION_SPANS, touched, spans)
+    finally:
+        rows.unpersist()
+
+
 def read_page_transitions(spark: SparkSession, out: str) -> DataFrame:
     pairs = spark.read.schema(SESSION_PAIRS).parquet(f"{out}/session_pairs")
     return pairs.groupBy("from_page", "to_page").agg(F.sum("transitions").cast("bigint").alias("transitions"))
