@@ -62,3 +62,45 @@ def test_id_list_rules(spark, texts, lead, trail):
         assert r.ok == ok, r.l
         if ok:
             assert r.ids == ids, r.l
+
+
+ROWS = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", "c"]),
+        st.integers(0, 400),
+        st.one_of(st.none(), st.integers(1, 4)),
+    ),
+    min_size=1,
+    max_size=80,
+)
+
+
+def _brute_pairs(rows):
+    from collections import Counter, defaultdict
+
+    by_session = defaultdict(list)
+    for session, second, page in rows:
+        by_session[session].append((second, page))
+    counts = Counter()
+    for items in by_session.values():
+        items.sort(key=lambda r: (r[0], r[1] is not None, r[1] or 0))
+        for (_, a), (_, b) in zip(items, items[1:]):
+            if a is not None and b is not None:
+                counts[(a, b)] += 1
+    return dict(counts)
+
+
+@settings(max_examples=15, deadline=None)
+@given(ROWS)
+def test_transitions_match_brute_force(spark, rows):
+    from visitflow.operators import flows
+    from visitflow.schemas import RAW_ACTIONS
+    from visitflow.sources import actions as act
+
+    raw = [
+        ("2025-03-03", 1, s, p, f"2025-03-03 10:{sec // 60:02d}:{sec % 60:02d}", None, None, None, None, None, None, None)
+        for s, sec, p in rows
+    ]
+    actions = act.normalize_actions(spark.createDataFrame(raw, RAW_ACTIONS).repartition(3))
+    got = {(r.from_page, r.to_page): r.transitions for r in flows.page_transitions(actions).collect()}
+    assert got == _brute_pairs(rows)
