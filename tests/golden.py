@@ -1,4 +1,7 @@
-"""A small hand-built click log with known results, used by several test modules."""
+"""A small hand-built click log with known results, used by several test modules.
+
+All users, sessions and keywords here are made up for the tests.
+"""
 
 from __future__ import annotations
 
