@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from visitflow.plans import jobs
+from visitflow.plans import batch, jobs
 
 
 def _plan(df):
@@ -39,8 +39,11 @@ def test_top_k_nodes(spark, tables):
 @pytest.mark.parametrize(
     "name",
     ["session_summary", "session_distribution", "category_scorecard", "top_session_details", "session_details",
-     "page_transitions", "conversion_summary", "sample_quotas", "approx_top_keywords"],
+     "page_transitions", "conversion_summary", "sample_quotas", "approx_top_keywords", "ranked_categories",
+     "stratified_sample", "daily_category_scorecard", "approx_distinct_sessions_per_category",
+     "approx_visit_length_quantiles", "all_task_session_stats", "all_task_conversion"],
 )
 def test_no_python_evaluation(spark, tables, name):
-    plan = _plan(getattr(jobs, name)(spark, tables))
+    job = getattr(jobs, name) if hasattr(jobs, name) else getattr(batch, name)
+    plan = _plan(job(spark, tables))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
