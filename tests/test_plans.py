@@ -47,3 +47,10 @@ def test_no_python_evaluation(spark, tables, name):
     job = getattr(jobs, name) if hasattr(jobs, name) else getattr(batch, name)
     plan = _plan(job(spark, tables))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_small_log_is_spread_by_session_once(spark, tables):
+    plan = _plan(jobs.session_summary(spark, tables))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "session_id" in line]
+    # One distribution by session id serves the scan spread and the per-session aggregation.
+    assert len(exchanges) == 1 and "REPARTITION_BY_NUM" in exchanges[0]
