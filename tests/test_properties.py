@@ -4,7 +4,6 @@ from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from visitflow.functions.columns import id_list, id_list_ok, rate_text, ratio
 

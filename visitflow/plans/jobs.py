@@ -136,7 +136,9 @@ def filter_city(
     return ses.filter_city(_sessions_users(spark, tables, start, end), cities)
 
 
-def filter_gender(spark: SparkSession, tables: str, start=None, end=None, gender: str | None = EXAMPLE_GENDER):
+def filter_gender(
+    spark: SparkSession, tables: str, start=None, end=None, gender: str | None = EXAMPLE_GENDER
+) -> DataFrame:
     return ses.filter_gender(_sessions_users(spark, tables, start, end), gender)
 
 
