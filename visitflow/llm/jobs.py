@@ -3,14 +3,30 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-
-from visitflow.llm import exact_copies, mixing, near_copies, quality, sentencepiece_codec
+from pyspark.sql import functions as F
+
+from visitflow.llm import (
+    exact_copies,
+    language_model,
+    mixing,
+    near_copies,
+    nearest_vectors,
+    quality,
+    repeated_passages,
+    sentencepiece_codec,
+    site_text,
+    token_counts,
+)
+from visitflow.llm.storage import shared_folder
 from visitflow.sources.catalog import table_path
 
 #: The SentencePiece model in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: The byte-pair ranks in the same folder by which tokens are counted.
+RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -50,3 +66,35 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = quality.learn_quality(docs, _table(spark, tables, "labels"))
     scored = quality.score_quality(docs, model, threshold=0.3)
     return scored.select("doc_id", quality.held_out(scored.doc_id).alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page, without its site's template."""
+    return site_text.extract_text(_table(spark, tables, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def passages_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every passage of 50 words or more that several documents share."""
+    return repeated_passages.repeated_passages(_table(spark, tables, "documents"))
+
+
+def neighbours_of_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, tables, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document."""
+    return language_model.score_documents(_table(spark, tables, "documents"))
+
+
+def token_totals(spark: SparkSession, tables: str, table: str | None = None, rank_file: str | None = None) -> DataFrame:
+    """Tokens of all documents by source, language and tokenizer, loaded as one batch into `table`.
+
+    Without `table`, a new one is made in the shared folder. Loading again into the same table changes nothing.
+    """
+    table = table or f"{shared_folder(spark)}/token-totals-{uuid4().hex}"
+    counts = token_counts.count_tokens(_table(spark, tables, "documents"), rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    token_counts.commit(spark, table, "first load", token_counts.signed_changes(added=counts))
+    return token_counts.totals(spark, table)

@@ -32,6 +32,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 #: Words handed to the tokenizer as one unit of work for its threads.
 WORDS_AT_ONCE = 1000
+#: Texts encoded in one go, to bound a task's memory.
+TEXTS_AT_ONCE = 400
 #: Texts of each task whose ids are compared with those of the `sentencepiece` library.
 COMPARED_TEXTS = 20
 
@@ -155,7 +157,7 @@ class Codec:
     """Encodes and decodes Arrow columns of text with one model."""
 
     #: Words whose ids are remembered at once; beyond that all are forgotten and looked up again.
-    REMEMBERED = 400_000
+    REMEMBERED = 150_000
 
     def __init__(self, data: bytes):
         model = parse_model(data)
@@ -257,9 +259,13 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
             if not compared:
                 codec.check_parity(texts[:COMPARED_TEXTS].fill_null("").to_pylist())
                 compared = True
-            ids = codec.encode(texts)
-            same = pc.equal(codec.decode(ids), texts.fill_null("").cast(pa.large_string()))
-            yield pa.StructArray.from_arrays([ids, same], ["token_ids", "lossless"])
+            parts = []
+            for i in range(0, max(1, len(texts)), TEXTS_AT_ONCE):
+                some = texts[i : i + TEXTS_AT_ONCE]
+                ids = codec.encode(some)
+                same = pc.equal(codec.decode(ids), some.fill_null("").cast(pa.large_string()))
+                parts.append(pa.StructArray.from_arrays([ids, same], ["token_ids", "lossless"]))
+            yield pa.concat_arrays(parts)
 
     coded = docs.withColumn("__coded", encode(F.col("text").cast("string")))
     return coded.withColumns(
