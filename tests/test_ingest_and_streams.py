@@ -43,10 +43,40 @@ def test_upsert_equals_summary_and_is_idempotent(spark, tables, scratch):
     assert _rows(got) == expected
     valid = act.normalize_actions(catalog.raw_actions(spark, tables))
     day = valid.agg(F.max("date")).collect()[0][0]
-    ingest.upsert_batch(spark, table, valid.where(F.col("date") == F.lit(day)), f"date={day.isoformat()}")
+    assert not ingest.merge_batch(spark, table, valid.where(F.col("date") == F.lit(day)), f"date={day}")
     assert _rows(ingest.read_session_summaries(spark, table)) == expected
 
 
+def test_merge_that_stops_part_way_is_repeated(spark, tables, scratch, monkeypatch):
+    table = os.path.join(scratch, f"summary-{uuid.uuid4().hex}")
+    valid = act.normalize_actions(catalog.raw_actions(spark, tables))
+    early, late = valid.where("date < '2025-03-20'"), valid.where("date >= '2025-03-20'")
+    ingest.merge_batch(spark, table, early, "early")
+    before = _rows(ingest.read_session_summaries(spark, table))
+    publish = ingest.Commits.publish
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(ingest.Commits, "publish", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.merge_batch(spark, table, late, "late")
+    monkeypatch.setattr(ingest.Commits, "publish", publish)
+    assert _rows(ingest.read_session_summaries(spark, table)) == before
+    assert ingest.merge_batch(spark, table, late, "late") and not ingest.merge_batch(spark, table, late, "late")
+    assert _rows(ingest.read_session_summaries(spark, table)) == _rows(jobs.session_summary(spark, tables))
+
+
+def test_daily_loads_hold_each_row_once(spark, tables, scratch):
+    out = os.path.join(scratch, f"ingest-{uuid.uuid4().hex}")
+    for day in ("2025-03-03", "2025-03-04", "2025-03-04"):
+        ingest.ingest_actions(spark, tables, out=out, day=day)
+    typed, _ = ingest.read_ingested(spark, out)
+    assert typed.count() == jobs.actions_by_date(spark, tables, "2025-03-03", "2025-03-04").count()
+    with pytest.raises(ValueError):
+        ingest.ingest_actions(spark, tables, out=out)
+
+
 def _stage_file(df, folder, name):
     """Write one frame as a single Parquet file named `name` inside `folder`."""
     tmp = f"{folder}_stage_{uuid.uuid4().hex}"
@@ -74,6 +104,8 @@ def test_streams_resume_after_restart(spark, tables, scratch):
     for name, run, _ in runs:
         run(spark, tables, out=os.path.join(out, name), source=src).count()
     _stage_file(late, src, "part1.parquet")
+    # A file can arrive with an old modification time.
+    os.utime(os.path.join(src, "part1.parquet"), (1_000_000_000, 1_000_000_000))
     for name, run, expected in runs:
         got = run(spark, tables, out=os.path.join(out, name), source=src)
         assert _rows(got) == _rows(expected().select(*got.columns)), name

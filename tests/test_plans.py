@@ -49,8 +49,7 @@ def test_no_python_evaluation(spark, tables, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_small_log_is_spread_by_session_once(spark, tables):
-    plan = _plan(jobs.session_summary(spark, tables))
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "session_id" in line]
-    # One distribution by session id serves the scan spread and the per-session aggregation.
-    assert len(exchanges) == 1 and "REPARTITION_BY_NUM" in exchanges[0]
+def test_validation_needs_no_shuffle_and_transitions_spread_a_session(spark, tables):
+    assert "Exchange" not in _plan(jobs.normalize_actions(spark, tables))
+    exchanges = [line for line in _plan(jobs.page_transitions(spark, tables)).splitlines() if "Exchange hashpartitioning(session_id" in line]
+    assert any("slot" in line.split(", ")[1] for line in exchanges)

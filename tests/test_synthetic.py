@@ -1,33 +1,50 @@
-"""Synthetic logs: sized as asked, reproducible, valid, and matched by the user dimension."""
+"""Synthetic logs: sized as asked, reproducible, untidy in known measure, with one very long visit a day."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from visitflow.operators import flows
 from visitflow.operators import sessions as ses
 from visitflow.sources import actions as act
 from visitflow.sources import synthetic as syn
 
 
-def test_generated_log_is_valid_and_reproducible(spark):
+def test_generated_log_is_reproducible_and_mostly_valid(spark):
     log = syn.generate_actions(spark, 20_000, 300, dt.date(2025, 3, 1), 10, seed=7)
     rows = log.count()
-    assert 15_000 <= rows <= 25_000
-    assert act.action_rejects(log).count() == 0
-    assert act.normalize_actions(log).count() == rows
+    assert 17_000 <= rows <= 23_000
+    assert 0 < act.action_rejects(log).count() < 0.02 * rows
     again = syn.generate_actions(spark, 20_000, 300, dt.date(2025, 3, 1), 10, seed=7, partitions=5)
     assert log.exceptAll(again).count() == 0 and again.exceptAll(log).count() == 0
     other = syn.generate_actions(spark, 20_000, 300, dt.date(2025, 3, 1), 10, seed=8)
     assert log.exceptAll(other).count() > 0
-    dates = log.agg(F.min("date"), F.max("date")).collect()[0]
-    assert dates[0] >= "2025-03-01" and dates[1] <= "2025-03-10"
-    assert log.where(~F.col("session_id").rlike("^[0-9a-f]{32}$")).count() == 0
+    assert log.count() > log.distinct().count()
+    assert log.where("date > substring(action_time, 1, 10)").count() > 0
+
+
+def test_crawler_visits_survive_the_usual_path(spark, scratch):
+    path = os.path.join(scratch, "synthetic_log.parquet")
+    syn.generate_actions(spark, 30_000, 50, dt.date(2025, 3, 1), 3, seed=1).write.parquet(path)
+    actions = act.normalize_actions(act.read_raw_actions(spark, path))
+    summary = ses.session_summary(actions)
+    longest = summary.orderBy(F.desc("step_length")).limit(3).collect()
+    assert all(r.user_id == 49 and r.step_length > 900 for r in longest)
+    pairs = flows.page_transitions(actions).agg(F.sum("transitions")).first()[0]
+    assert 0.97 * actions.count() < pairs + summary.count() <= actions.count()
 
 
 def test_generated_users_match_log(spark):
-    log = syn.generate_actions(spark, 5_000, 50, dt.date(2025, 3, 1), 3, seed=1)
-    users = syn.generate_users(spark, 50, seed=1)
-    assert users.count() == 50 and users.select("user_id").distinct().count() == 50
-    sessions = ses.session_summary(act.normalize_actions(log))
-    joined = ses.sessions_with_users(sessions, users)
-    assert joined.count() == sessions.count()
+    users = syn.generate_users(spark, 500, seed=1)
+    assert users.count() == 500 and users.select("user_id").distinct().count() == 500
+    assert users.where("age is null").count() > 0 and users.where("age not between 16 and 90").count() == 0
+    log = syn.generate_actions(spark, 5_000, 500, dt.date(2025, 3, 1), 3, seed=1)
+    assert log.join(users, "user_id", "left_anti").count() == 0
+
+
+def test_like_a_given_log(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    given = spark.read.parquet(f"{tables}/user_visit_action.parquet").count()
+    assert 0.8 * given < syn.generate_actions_like(spark, tables).count() < 1.2 * given
+    assert syn.generate_users_like(spark, tables).count() == spark.read.parquet(f"{tables}/user_info.parquet").count()

@@ -3,7 +3,7 @@
     python -m visitflow session-report --tables /data/clicklog --task-id 1168
     python -m visitflow page-flow-report --tables /data/clicklog --task-id 1202
     python -m visitflow all-tasks --tables /data/clicklog --out /data/results/all_tasks
-    python -m visitflow ingest --tables /data/clicklog --out /data/clicklog_typed --load 2025-03-03
+    python -m visitflow ingest --tables /data/clicklog --out /data/clicklog_typed --day 2025-03-03
     python -m visitflow upsert --tables /data/clicklog --out /data/session_summary
 
 With spark-submit, pass the package as a zip with --py-files and this module as the main file. The
@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--task-id", type=int, help="task to run (reports); default: oldest pending task")
     parser.add_argument("--warehouse", help="folder of the result tables (reports)")
     parser.add_argument("--out", help="output folder (all-tasks, ingest, upsert)")
-    parser.add_argument("--load", default="full", help="name of this load (ingest)")
+    parser.add_argument("--day", help="load only the rows filed under this date (ingest)")
     parser.add_argument("--sample-size", type=int, default=100)
     args = parser.parse_args(argv)
 
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         batch.all_task_session_stats(spark, args.tables).write.mode("overwrite").parquet(f"{args.out}/session_stats")
         batch.all_task_conversion(spark, args.tables).write.mode("overwrite").parquet(f"{args.out}/conversion")
     elif args.command == "ingest":
-        ingest.ingest_actions(spark, args.tables, out=args.out, load=args.load).show()
+        ingest.ingest_actions(spark, args.tables, out=args.out, day=args.day).show()
     elif args.command == "upsert":
         print(ingest.session_summary_upsert(spark, args.tables, table=args.out).count(), "sessions")
 

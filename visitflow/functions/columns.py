@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from visitflow.schemas import STEP_BUCKETS, VISIT_BUCKETS
 
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
-DIGITS = r"^[0-9]+$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,17 +31,22 @@ def strict_time(c: Column | str) -> Column:
     return F.when(c.rlike(TIME_SHAPE), c.try_cast("timestamp_ntz"))
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from one zoneless time to another, whatever the session's time zone."""
+    return (_col(end) - _col(start)).cast("interval second").cast("bigint")
+
+
 def list_items(c: Column | str) -> Column:
     """Items of a comma list after dropping one leading and one trailing comma.
 
     An empty list (the empty string, or only the dropped commas) gives null.
     """
     c = _col(c)
-    trimmed = F.regexp_replace(F.regexp_replace(c, "^,", ""), ",$", "")
+    trimmed = F.regexp_replace(F.regexp_replace(c, "^,", ""), r",\z", "")
     return F.when(trimmed != "", F.split(trimmed, ",", -1))
 
 
-DIGIT_LIST = r"^[0-9]+(,[0-9]+)*$"
+DIGIT_LIST = r"^[0-9]+(,[0-9]+)*\z"
 LONG_RUN = r"[0-9]{19}"
 
 
@@ -53,7 +57,7 @@ def id_list_ok(c: Column | str) -> Column:
     item of 19 or more digits (which may not fit a BIGINT) is split and cast.
     """
     c = _col(c)
-    trimmed = F.regexp_replace(F.regexp_replace(c, "^,", ""), ",$", "")
+    trimmed = F.regexp_replace(F.regexp_replace(c, "^,", ""), r",\z", "")
     fits = F.forall(F.split(trimmed, ",", -1), lambda x: x.try_cast("bigint").isNotNull())
     ok = (trimmed == "") | (trimmed.rlike(DIGIT_LIST) & (~trimmed.rlike(LONG_RUN) | fits))
     return F.coalesce(ok, F.lit(True))

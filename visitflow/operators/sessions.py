@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitflow.functions.columns import seconds_between
 from visitflow.schemas import COHORT_COLUMNS, SESSION_COLUMNS
 from visitflow.sources.tasks import TaskParams
 
@@ -40,7 +41,7 @@ def session_summary(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         "click_category_ids",
         "start_time",
         "end_time",
-        F.timestamp_diff("SECOND", "start_time", "end_time").cast("bigint").alias("visit_length"),
+        seconds_between("start_time", "end_time").alias("visit_length"),
         F.col("step_length").cast("bigint").alias("step_length"),
     )
 
@@ -150,7 +151,3 @@ def cohort_actions(actions: DataFrame, cohort: DataFrame) -> DataFrame:
     and adaptive skew handling can split a hot session on the action side.
     """
     return actions.join(cohort.select("session_id"), "session_id", "left_semi").select(*actions.columns)
-
-
-def summary_columns(df: DataFrame) -> DataFrame:
-    return df.select(*SESSION_COLUMNS)

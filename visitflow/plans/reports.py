@@ -24,7 +24,6 @@ from visitflow.sources import results as res
 from visitflow.sources import tasks as tsk
 from visitflow.sources.tasks import TaskParams
 
-TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _task(task_id: int):
@@ -45,7 +44,7 @@ def sample_rows(sample: DataFrame, task_id: int) -> DataFrame:
     return sample.select(
         _task(task_id),
         "session_id",
-        F.date_format("start_time", TIME_TEXT).alias("start_time"),
+        F.col("start_time").cast("string").alias("start_time"),
         _joined("search_keywords").alias("search_keywords"),
         _joined("click_category_ids").alias("click_category_ids"),
     )
@@ -57,7 +56,7 @@ def detail_rows(details: DataFrame, task_id: int) -> DataFrame:
         "user_id",
         "session_id",
         "page_id",
-        F.date_format("action_time", TIME_TEXT).alias("action_time"),
+        F.col("action_time").cast("string").alias("action_time"),
         "search_keyword",
         "click_category_id",
         "click_product_id",

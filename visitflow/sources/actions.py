@@ -14,31 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.functions.columns import id_list, id_list_ok, strict_date, strict_time
-from visitflow.schemas import ACTION_COLUMNS, ID_LIST_COLUMNS, RAW_ACTION_COLUMNS, RAW_ACTIONS
+from visitflow.schemas import ID_LIST_COLUMNS, RAW_ACTION_COLUMNS, RAW_ACTIONS
 
 REJECT_REASONS = ["no_session", "bad_date", "bad_time", "bad_list"]
 
 
 def read_raw_actions(spark: SparkSession, path: str) -> DataFrame:
-    """The raw log at `path` (Parquet), read with its declared schema.
-
-    A small log can arrive as a file with a single row group, which Spark scans
-    as one task; validation would then run on one core. When the scan has fewer
-    splits than the session has cores, rows are hash-distributed by session id
-    first. That key is the one every later aggregate, semi join and window
-    clusters on, so they reuse this distribution instead of shuffling again. A
-    large log has many splits and is read as it lies.
-    """
-    raw = spark.read.schema(RAW_ACTIONS).parquet(path)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = raw.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) read the log as it lies.
-        return raw
-    if splits < cores:
-        raw = raw.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "session_id")
-    return raw
+    """The raw log at `path` (Parquet), read with its declared schema."""
+    return spark.read.schema(RAW_ACTIONS).parquet(path)
 
 
 def _reason() -> Column:
@@ -86,6 +69,8 @@ def action_rejects(raw: DataFrame) -> DataFrame:
 
 
 def _as_date(value) -> dt.date | None:
+    if isinstance(value, dt.datetime):
+        return value.date()
     if value is None or isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
@@ -119,17 +104,6 @@ def actions_by_date(raw: DataFrame, start=None, end=None) -> DataFrame:
     return typed.where(cond)
 
 
-def typed_actions_by_date(actions: DataFrame, start=None, end=None) -> DataFrame:
-    """The same range over an already typed action table (for example one written by ingest)."""
-    start, end = _as_date(start), _as_date(end)
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col("date") >= F.lit(start))
-    if end is not None:
-        cond = cond & (F.col("date") <= F.lit(end))
-    return actions.select(*ACTION_COLUMNS).where(cond)
-
-
 def actions_by_kind(actions: DataFrame, kind: str) -> DataFrame:
     """Click, order or payment actions; kinds are not exclusive."""
     if kind == "click":

@@ -31,7 +31,7 @@ PARAM_KEYS = [
 ]
 
 _PARAM_STRUCT = "struct<" + ", ".join(f"`{k}`: string" for k in PARAM_KEYS) + ">"
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
 
 
 class TaskError(ValueError):
@@ -50,10 +50,15 @@ def task_lookup(tasks: DataFrame, task_id: int) -> DataFrame:
     return tasks.where(F.col("task_id") == F.lit(task_id))
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether a text is one JSON value with nothing after it: as the only item of an array it still parses."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def _items(value: Column) -> Column:
     """Items of a parameter value: a JSON array's elements, else the comma list's parts."""
-    as_array = F.from_json(value, "array<string>")
-    return F.when(value.startswith("["), as_array).otherwise(F.split(value, ",", -1))
+    as_array = F.when(_is_one_value(value), F.from_json(value, "array<string>"))
+    return F.coalesce(F.when(value.startswith("["), as_array), F.split(value, ",", -1))
 
 
 def _text_items(value: Column) -> Column:
@@ -77,7 +82,7 @@ def _int(value: Column) -> Column:
 def task_params(tasks: DataFrame) -> DataFrame:
     """One row per task with typed parameters and `problem` (null when the task can run)."""
     p = F.from_json(F.col("task_param"), _PARAM_STRUCT)
-    is_object = F.json_object_keys("task_param").isNotNull()
+    is_object = F.json_object_keys("task_param").isNotNull() & _is_one_value(F.col("task_param"))
     parsed = tasks.select(
         "task_id",
         "task_type",

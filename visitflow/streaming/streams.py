@@ -8,16 +8,14 @@ resumes where it left off:
   quarantine); Spark's file sink commits each micro-batch exactly once.
 * `stream_category_scorecard` is a stateful streaming aggregation; each trigger
   rewrites the (catalogue-sized) count table with the current totals.
-* `stream_session_summary` merges each micro-batch into a summary table with the
-  same idempotent merge as the daily upsert, keyed by the micro-batch id, so a
-  replayed batch changes nothing and late rows update their sessions whenever
-  they arrive (no watermark drops them).
-* `stream_page_transitions` keeps a log of (session, time, page) partitioned by
-  micro-batch and action day and, for the sessions a batch touches, recomputes
-  their adjacent pairs from the days those sessions span, so a late row between
-  two earlier rows replaces the pair it splits. Per-session pair counts live in
-  a table bucketed by session hash; a batch rewrites only the buckets of the
-  sessions it touched.
+* `stream_session_summary` adds each micro-batch's partial summaries to the same
+  kind of table as the daily upsert, under the micro-batch's id, so a replayed
+  batch changes nothing and late rows update their sessions whenever they arrive
+  (no watermark drops them).
+* `stream_page_transitions` logs each micro-batch's page views in the same way and
+  counts adjacent pages over the whole log once the input has been processed, so a
+  late row between two earlier ones replaces the pair it splits. A batch costs no
+  more than its own rows; the count costs one pass over three narrow columns.
 
 `run_until_caught_up` drives a query with an available-now trigger: it
 processes every file present and stops, which is how a scheduled job (or a
@@ -26,20 +24,18 @@ test) runs a stream to completion.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitflow.operators import categories as cat
 from visitflow.operators import flows
-from visitflow.plans.ingest import merge_session_partials, read_session_summaries, session_partials
+from visitflow.plans.ingest import merge_batch, read_session_summaries
 from visitflow.schemas import ACTION_COLUMNS, ACTIONS, RAW_ACTIONS
 from visitflow.sources import actions as act
 from visitflow.sources.catalog import ACTIONS_TABLE, table_path
-from visitflow.sources.results import job_folder, path_exists
-
-PAIR_BUCKETS = 64
+from visitflow.sources.commits import Commits
+from visitflow.sources.results import job_folder
 
 PAGE_LOG = T.StructType(
     [
@@ -48,27 +44,7 @@ PAGE_LOG = T.StructType(
         T.StructField("page_id", T.LongType()),
     ]
 )
-# The page log as stored: partitioned by micro-batch and by the day of the action.
-PAGE_LOG_STORED = T.StructType(
-    list(PAGE_LOG.fields) + [T.StructField("epoch", T.IntegerType()), T.StructField("day", T.DateType())]
-)
-SESSION_SPANS = T.StructType(
-    [
-        T.StructField("session_id", T.StringType()),
-        T.StructField("first_day", T.DateType()),
-        T.StructField("last_day", T.DateType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-SESSION_PAIRS = T.StructType(
-    [
-        T.StructField("session_id", T.StringType()),
-        T.StructField("from_page", T.LongType()),
-        T.StructField("to_page", T.LongType()),
-        T.StructField("transitions", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
+TRANSITIONS = "from_page bigint, to_page bigint, transitions bigint"
 SCORECARD = T.StructType(
     [
         T.StructField("category_id", T.LongType()),
@@ -92,7 +68,8 @@ def read_log_stream(spark: SparkSession, source: str, files_per_trigger: int | N
     A file stream watches a folder; when `source` names a single file, its
     folder is watched with a filter matching that file's name only.
     """
-    reader = spark.readStream.schema(RAW_ACTIONS)
+    # Files count however old they are; by default the stream would pass over those a week older than the newest.
+    reader = spark.readStream.schema(RAW_ACTIONS).option("maxFileAge", "36500d")
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     if _is_file(spark, source):
@@ -186,7 +163,7 @@ def stream_session_summary(
     valid = act.normalize_actions(read_log_stream(spark, source))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_session_partials(batch.sparkSession, table, session_partials(batch), f"epoch={epoch}")
+        merge_batch(batch.sparkSession, table, batch, f"epoch={epoch}")
 
     run_until_caught_up(valid.writeStream.foreachBatch(merge), "session_summary", f"{out}/_checkpoints/summary")
     return read_session_summaries(spark, table)
@@ -195,88 +172,40 @@ def stream_session_summary(
 # ---------------------------------------------------------------- page transitions
 
 
-def _bucket():
-    return F.pmod(F.xxhash64("session_id"), F.lit(PAIR_BUCKETS)).cast("int")
+def log_pages(spark: SparkSession, table: str, actions: DataFrame, batch: str) -> bool:
+    """Add one batch of page views to the page log; false if that batch is already in."""
+    commits = Commits(spark, table)
+    if batch in commits.published():
+        return False
+    data = commits.new_folder()
+    actions.select("session_id", "action_time", "page_id").write.parquet(f"{table}/{data}")
+    return commits.publish(batch, data)
 
 
-def _replace_buckets(spark: SparkSession, table: str, schema: T.StructType, touched: DataFrame, fresh: DataFrame) -> None:
-    """Replace the rows of the touched sessions in a session-bucketed table with `fresh`.
-
-    Only the buckets holding touched sessions are rewritten; the merged rows are
-    checkpointed first so the write does not read the partitions it replaces.
-    """
-    columns = [f.name for f in schema.fields]
-    buckets = touched.select(_bucket().alias("bucket")).distinct()
-    if path_exists(spark, table):
-        existing = spark.read.schema(schema).parquet(table)
-        kept = existing.join(F.broadcast(buckets), "bucket", "left_semi").join(touched, "session_id", "left_anti")
-        merged = kept.select(*columns).unionByName(fresh.select(*columns))
-    else:
-        merged = fresh.select(*columns)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-
-
-def update_session_pairs(spark: SparkSession, out: str, rows: DataFrame, epoch: int) -> None:
-    """Log one micro-batch of (session, time, page) rows and refresh the pair counts of its sessions.
-
-    The page log is partitioned by the day of each action, and a small table keeps
-    each session's first and last day. A batch re-reads only the days its touched
-    sessions span (partition pruning), so the work per batch follows the length of
-    those sessions, not the length of the whole log.
-    """
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{out}/_checkpoints/lineage")
-    rows = rows.select(
-        "session_id", "action_time", "page_id", F.to_date("action_time").alias("day")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows.write.mode("overwrite").partitionBy("day").parquet(f"{out}/page_log/epoch={int(epoch)}")
-        touched = rows.select("session_id").distinct()
-        spans = rows.groupBy("session_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-        spans_table = f"{out}/session_spans"
-        if path_exists(spark, spans_table):
-            known = spark.read.schema(SESSION_SPANS).parquet(spans_table).join(touched, "session_id", "left_semi")
-            spans = (
-                spans.unionByName(known.select("session_id", "first_day", "last_day"))
-                .groupBy("session_id")
-                .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
-            )
-        spans = spans.withColumn("bucket", _bucket()).checkpoint(eager=True)
-        # One value per day of the log at most.
-        days = [
-            r["day"]
-            for r in spans.select(F.explode(F.sequence("first_day", "last_day")).alias("day")).distinct().collect()
-        ]
-        log = spark.read.schema(PAGE_LOG_STORED).parquet(f"{out}/page_log").where(F.col("day").isin(days))
-        history = log.join(touched, "session_id", "left_semi")
-        fresh = (
-            flows.transition_pairs(history)
-            .groupBy("session_id", "from_page", "to_page")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("transitions"))
-            .withColumn("bucket", _bucket())
-        )
-        _replace_buckets(spark, f"{out}/session_pairs", SESSION_PAIRS, touched, fresh)
-        _replace_buckets(spark, spans_table, SESSION_SPANS, touched, spans)
-    finally:
-        rows.unpersist()
-
-
-def read_page_transitions(spark: SparkSession, out: str) -> DataFrame:
-    pairs = spark.read.schema(SESSION_PAIRS).parquet(f"{out}/session_pairs")
-    return pairs.groupBy("from_page", "to_page").agg(F.sum("transitions").cast("bigint").alias("transitions"))
+def read_page_transitions(spark: SparkSession, table: str) -> DataFrame:
+    """Adjacent page pairs over all page views logged so far."""
+    folders = [f"{table}/{data}" for data in Commits(spark, table).published().values()]
+    log = spark.read.schema(PAGE_LOG).parquet(*folders) if folders else spark.createDataFrame([], PAGE_LOG)
+    return flows.page_transitions(log)
 
 
 def stream_page_transitions(
     spark: SparkSession, tables: str, out: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Running adjacent page-pair counts over the arriving log; returns the current counts."""
+    """Adjacent page-pair counts over the arriving log; writes and returns the current counts."""
     source = _source(tables, source)
     out = job_folder(spark, out, "stream_page_transitions", source)
     valid = act.normalize_actions(read_log_stream(spark, source))
 
-    def refresh(batch: DataFrame, epoch: int) -> None:
-        update_session_pairs(batch.sparkSession, out, batch, epoch)
-
-    run_until_caught_up(valid.writeStream.foreachBatch(refresh), "page_transitions", f"{out}/_checkpoints/pairs")
-    return read_page_transitions(spark, out)
+    def log(batch: DataFrame, epoch: int) -> None:
+        log_pages(batch.sparkSession, f"{out}/page_log", batch, f"epoch={epoch}")
+
+    run_until_caught_up(valid.writeStream.foreachBatch(log), "page_transitions", f"{out}/_checkpoints/pairs")
+    # Each state of the log has its own version of the counts, so readers of an earlier one are not disturbed.
+    counts = Commits(spark, f"{out}/transitions")
+    version = f"batches={len(Commits(spark, f'{out}/page_log').published())}"
+    if version not in counts.published():
+        data = counts.new_folder()
+        read_page_transitions(spark, f"{out}/page_log").write.parquet(f"{out}/transitions/{data}")
+        counts.publish(version, data)
+    return spark.read.schema(TRANSITIONS).parquet(f"{out}/transitions/{counts.published()[version]}")
