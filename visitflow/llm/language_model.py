@@ -13,6 +13,7 @@ A document is scored by the rest of the corpus: its own occurrences are taken of
 
 from __future__ import annotations
 
+import zlib
 from math import ceil
 
 import numpy as np
@@ -26,7 +27,7 @@ from visitflow.llm.words import hash_ngrams, hash_words, split_words, text_slice
 ORDER = 2
 BACKOFF = 0.4
 #: Characters of text in a group of documents; a longer document is a group of its own size.
-GROUP_CHARS = 6_000_000
+GROUP_CHARS = 10_000_000
 
 
 def text_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -49,6 +50,15 @@ def text_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, li
     return np.concatenate(none + rows), np.concatenate(none + places), [np.concatenate([np.zeros(0, np.uint64), *g]) for g in grams]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, most of them small, compressed with bytes of equal rank side by side."""
+    return zlib.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data.as_py()), np.uint8).reshape(8, -1).T).view("<u8")[:, 0]
+
+
 def _own_counts(rows: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """How often each n-gram occurs in its own row."""
     order = np.lexsort((grams, rows))
@@ -72,7 +82,7 @@ def backoff_scores(rows: np.ndarray, places: np.ndarray, grams: list[np.ndarray]
         found = (places >= n - 1) & (rest[n - 1] > 0)
         share = np.log(rest[n - 1][found] / np.maximum(context[found], rest[n - 1][found]))
         scores[found] = share + np.log(BACKOFF) * (np.minimum(len(grams) - 1, places[found]) - (n - 1))
-    return np.bincount(rows, scores, minlength=documents)
+    return np.bincount(rows, scores, minlength=documents).astype(float)
 
 
 def score_documents(docs: DataFrame, order: int = ORDER, group_chars: int = GROUP_CHARS) -> DataFrame:
@@ -95,29 +105,32 @@ def score_documents(docs: DataFrame, order: int = ORDER, group_chars: int = GROU
         by_share = np.argsort(share, kind="stable")
         return found[by_share], counts[by_share], np.searchsorted(share[by_share], np.arange(groups + 1))
 
-    def lists(bounds: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
-
     def request(group: pa.Table) -> pa.Table:
-        found, counts, bounds = distinct(group["text"].combine_chunks())
-        words = sum(len(split_words(s).row) for s in text_slices(group["text"].combine_chunks()))
+        texts = group["text"].combine_chunks()
+        found, counts, bounds = distinct(texts)
+        # The first share has a row from every group, which also brings the group's number of words.
+        shares = np.flatnonzero((np.diff(bounds) > 0) | (np.arange(groups) == 0))
+        spans = [slice(bounds[i], bounds[i + 1]) for i in shares]
+        words = sum(len(split_words(s).row) for s in text_slices(texts))
         return pa.table(
             {
-                "part": np.full(groups, group["part"][0].as_py(), np.int32),
-                "share": np.arange(groups, dtype=np.int32),
-                "hashes": lists(bounds, found.view(np.int64), pa.int64()),
-                "counts": lists(bounds, counts, pa.int32()),
-                "words": np.r_[words, np.zeros(groups - 1, np.int64)],
+                "part": np.full(len(shares), group["part"][0].as_py(), np.int32),
+                "share": shares.astype(np.int32),
+                "hashes": pa.array([_packed(np.diff(found[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
+                "counts": pa.array([_packed(counts[s]) for s in spans], pa.binary()),
+                "words": np.where(shares == 0, words, 0),
             }
         )
 
     def answer(requests: pa.Table) -> pa.Table:
-        hashes, counts = (requests[c].combine_chunks() for c in ("hashes", "counts"))
-        _, at = np.unique(hashes.flatten().to_numpy(), return_inverse=True)
-        totals = np.bincount(at, counts.flatten().to_numpy()).astype(np.int64)[at]
-        bounds = np.r_[0, np.cumsum(hashes.value_lengths().to_numpy())]
+        hashes = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in requests["hashes"]]
+        counts = np.concatenate([_unpacked(x) for x in requests["counts"]]).astype(np.int64)
+        _, at = np.unique(np.concatenate(hashes), return_inverse=True)
+        totals = np.bincount(at, counts).astype(np.int64)[at]
+        parts = np.split(totals, np.cumsum([len(h) for h in hashes])[:-1])
         words = np.full(len(requests), requests["words"].to_numpy().sum())
-        return pa.table({"part": requests["part"], "share": requests["share"], "totals": lists(bounds, totals, pa.int64()), "words": words})
+        packed = pa.array([_packed(p) for p in parts], pa.binary())
+        return pa.table({"part": requests["part"], "share": requests["share"], "totals": packed, "words": words})
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
         texts = group["text"].combine_chunks()
@@ -125,12 +138,12 @@ def score_documents(docs: DataFrame, order: int = ORDER, group_chars: int = GROU
         known = distinct(texts)[0]
         answers = answers.sort_by("share")
         by_hash = np.argsort(known)
-        known, found = known[by_hash], answers["totals"].combine_chunks().flatten().to_numpy()[by_hash]
+        known, found = known[by_hash], np.concatenate([_unpacked(x) for x in answers["totals"]]).astype(np.int64)[by_hash]
         totals = [np.where(g != 0, found[np.minimum(np.searchsorted(known, g), len(known) - 1)], 0) if len(known) else g.view(np.int64) for g in grams]
         sums = backoff_scores(rows, places, grams, totals, int(answers["words"].to_numpy().sum()), len(texts))
         return pa.table({"doc_id": group["doc_id"], "n_words": np.bincount(rows, minlength=len(texts)), "log_score": sums})
 
-    requests = dealt.groupBy("part").applyInArrow(request, "part int, share int, hashes array<bigint>, counts array<int>, words bigint")
-    answers = requests.groupBy("share").applyInArrow(answer, "part int, share int, totals array<bigint>, words bigint")
+    requests = dealt.groupBy("part").applyInArrow(request, "part int, share int, hashes binary, counts binary, words bigint")
+    answers = requests.groupBy("share").applyInArrow(answer, "part int, share int, totals binary, words bigint")
     scored = dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, "doc_id bigint, n_words bigint, log_score double")
     return scored.withColumn("score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

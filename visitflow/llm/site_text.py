@@ -35,7 +35,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 #: Elements that stand within a line; all others begin and end a block.
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span"
-    " strike strong sub sup time tt u var wbr br".split()
+    " strike strong sub sup time tt u var wbr br script style template noscript svg math".split()
 )
 #: Elements in which a recurring text block is a quotation, not template.
 _ARTICLE = {"article", "main"}
@@ -119,7 +119,8 @@ def parse_page(source: str) -> Page:
     def add(text: str) -> None:
         if text:
             nodes[here].digest.update(text)
-            line.append(html.unescape(text))
+            if not (nodes[here].dropped and nodes[here].tag in _INLINE):
+                line.append(html.unescape(text))
 
     while at < len(source):
         token = _TOKEN.search(source, at)
