@@ -21,6 +21,7 @@ from visitflow.operators import approx
 from visitflow.operators import categories as cat
 from visitflow.operators import distribution as dist
 from visitflow.operators import flows
+from visitflow.operators import funnel
 from visitflow.operators import sampling as smp
 from visitflow.operators import sessions as ses
 from visitflow.sources import actions as act
@@ -367,3 +368,16 @@ def approx_daily_active_users(spark: SparkSession, tables: str, start=None, end=
 
 def approx_top_keywords(spark: SparkSession, tables: str, start=None, end=None, k: int = 20) -> DataFrame:
     return approx.approx_top_keywords(_ranged(spark, tables, start, end), k)
+
+
+# ---------------------------------------------------------------- paths to purchase
+
+
+def hourly_page_views(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Views per page and session start hour, to pick page flows worth tracking."""
+    return funnel.hourly_page_views(_ranged(spark, tables, start, end))
+
+
+def purchase_funnel(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Per category, how many sessions went from a click to an order and on to a payment."""
+    return funnel.purchase_funnel(_ranged(spark, tables, start, end))
