@@ -32,7 +32,7 @@ def passages_by_force(texts):
 
 def test_repeated_passages(spark):
     rng = np.random.default_rng(2)
-    own = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10**6, n))
+    own = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10**6, n))
     shared = [own(50), own(49), own(300)]
     texts = [own(80) + " " + s + " " + own(30 + i) for i in range(4) for s in shared] + [shared[0]] * 600
     texts += [None, "", own(2000), (own(60) + " ") * 3, "short"]
@@ -90,7 +90,7 @@ def test_token_totals_follow_signed_changes(spark, scratch):
     docs = documents(spark, ["one two three", None, "four"])
     counts = token_counts.count_tokens(docs, ranks)
     revised = token_counts.count_tokens(documents(spark, ["one"]), ranks)
-    sums = lambda: [(r.source, r.lang, r.documents, r.tokens) for r in token_counts.totals(spark, table).collect()]
+    sums = lambda: [(r.source, r.lang, r.documents, r.tokens) for r in token_counts.totals(spark, table).collect()]
     assert sums() == []
     assert token_counts.commit(spark, table, "load", token_counts.signed_changes(added=counts))
     loaded = sums()
