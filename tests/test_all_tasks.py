@@ -1,9 +1,13 @@
 """Running every task at once gives, per task, exactly what running that task alone gives."""
 
+import datetime as dt
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from visitflow.operators import flows
 from visitflow.plans import batch, jobs
 from visitflow.sources import catalog
 from visitflow.sources import tasks as tsk
@@ -38,3 +42,30 @@ def test_all_task_conversion(spark, tables):
         p = tsk.TaskParams.from_row(row)
         expected[row.task_id] = jobs.conversion_summary(spark, tables, p.start_date, p.end_date, p.page_flow).collect()[0][0]
     assert got == expected
+
+
+def test_transitions_by_range_with_log_dates_out_of_step(spark):
+    """Log dates that follow neither action time nor session: every range still equals its own run."""
+    rng = random.Random(5)
+    first = dt.date(2025, 3, 1)
+    rows = [
+        (f"s{rng.randrange(6)}", first + dt.timedelta(rng.randrange(4)), dt.datetime(2025, 3, 1, 9, rng.randrange(5), rng.randrange(3) * 20),
+         rng.choice([1, 2, 3, None]))
+        for _ in range(400)
+    ]
+    actions = spark.createDataFrame(rows, "session_id string, date date, action_time timestamp_ntz, page_id bigint")
+    ranges = [(0, 3), (1, 1), (1, 3), (0, 0), (2, 3)]
+    days = [(task, first + dt.timedelta(d)) for task, (a, b) in enumerate(ranges) for d in range(a, b + 1)]
+    got = {}
+    for r in flows.transitions_by_range(actions, spark.createDataFrame(days, "task_id bigint, date date")).collect():
+        got.setdefault(r.task_id, {})[r.from_page, r.to_page] = r.views
+    for task, (a, b) in enumerate(ranges):
+        part = actions.where(F.col("date").between(first + dt.timedelta(a), first + dt.timedelta(b)))
+        assert got[task] == {(r.from_page, r.to_page): r.transitions for r in flows.page_transitions(part).collect()}
+
+
+def test_tasks_read_only_the_days_they_need(spark, tables):
+    for job in (batch.all_task_session_stats, batch.all_task_conversion):
+        plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "user_visit_action" in line]
+        assert scans and all("GreaterThanOrEqual(date," in line for line in scans)

@@ -46,6 +46,35 @@ def session_summary(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def session_partials(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per-session partial summary of some actions, in a form that merges by union, min, max and sum."""
+    return actions.groupBy(*by, "session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.collect_set("search_keyword").alias("search_keywords"),
+        F.collect_set("click_category_id").alias("click_category_ids"),
+        F.min("action_time").alias("start_time"),
+        F.max("action_time").alias("end_time"),
+        F.count(F.lit(1)).cast("bigint").alias("step_length"),
+    )
+
+
+def merged_partials(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Session summaries from partial ones: the same rows as `session_summary` of all their actions."""
+
+    def union_sorted(name: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+
+    merged = partials.groupBy(*by, "session_id").agg(
+        F.min("user_id").alias("user_id"),
+        union_sorted("search_keywords"),
+        union_sorted("click_category_ids"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("step_length").cast("bigint").alias("step_length"),
+    )
+    return merged.withColumn("visit_length", seconds_between("start_time", "end_time")).select(*by, *SESSION_COLUMNS)
+
+
 def sessions_with_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Sessions with their user's age, occupation, city and gender; unknown users drop out.
 

@@ -1,12 +1,12 @@
 """Every runnable task of the task table in one run.
 
 Rather than looping over tasks on the driver, the task parameters become a
-DataFrame and each valid action is joined to every task whose date range holds
-its log date. That is an equi-join on the date: each task is expanded to the
-days of its range, a table of (task days) rows that is broadcast when its
-measured size is small and shuffled otherwise. From there the session,
-distribution and flow operators run with `task_id` as an extra leading key, so
-one scan of the log serves all tasks and no task's filters touch another's rows.
+DataFrame with one row per day of each task's range. The log is read once, over
+the days that any task needs, and summed up by log date before it meets the
+tasks: per session and date for the distributions, per page move and date for the
+conversion rates. Only those sums are joined to the tasks on the date, so the
+actions shuffled do not grow with the number of tasks. From there the operators
+run with `task_id` as an extra key, and no task's filters touch another's rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from visitflow.operators import distribution as dist
 from visitflow.operators import flows
 from visitflow.operators import sessions as ses
-from visitflow.operators.plan_utils import broadcast_if_bounded
 from visitflow.schemas import STEP_COUNT_COLUMNS, VISIT_COUNT_COLUMNS
 from visitflow.sources import actions as act
 from visitflow.sources import catalog
@@ -29,18 +28,16 @@ def runnable_tasks(tasks: DataFrame, task_type: str) -> DataFrame:
     return tsk.task_params(tasks).where((F.col("task_type") == task_type) & F.col("problem").isNull())
 
 
-def _task_days(params: DataFrame, *extra: str) -> tuple[DataFrame, int]:
-    """(task_id, date, extra...) for every day of every task's range, and the row count."""
-    days = params.where(F.col("start_date") <= F.col("end_date")).select(
-        "task_id", F.explode(F.sequence("start_date", "end_date")).alias("date"), *extra
-    )
-    return days, days.count()
+def _task_days(params: DataFrame) -> DataFrame:
+    """(task_id, date) for every day of every task's range."""
+    ranged = params.where(F.col("start_date") <= F.col("end_date"))
+    return ranged.select("task_id", F.explode(F.sequence("start_date", "end_date")).alias("date"))
 
 
-def _actions_per_task(spark: SparkSession, tables: str, params: DataFrame, *extra: str) -> DataFrame:
-    actions = act.normalize_actions(catalog.raw_actions(spark, tables))
-    days, n = _task_days(params, *extra)
-    return actions.join(broadcast_if_bounded(days, n), "date", "inner")
+def _needed_actions(spark: SparkSession, tables: str, params: DataFrame) -> DataFrame:
+    """Valid actions from the first day that any task covers to the last."""
+    first, last = params.agg(F.min("start_date"), F.max("end_date")).first()
+    return act.actions_by_date(catalog.raw_actions(spark, tables), first, last)
 
 
 def _opt(param: str, cond: Column, is_list: bool = True) -> Column:
@@ -79,13 +76,11 @@ def all_task_session_stats(spark: SparkSession, tables: str) -> DataFrame:
         "keywords",
         "category_ids",
     )
-    per_task = _actions_per_task(spark, tables, params)
-    sessions = ses.session_summary(per_task, by=("task_id",))
+    daily = ses.session_partials(_needed_actions(spark, tables, params), by=("date",))
+    sessions = ses.merged_partials(daily.join(_task_days(params), "date"), by=("task_id",))
     profiles = catalog.users(spark, tables).select("user_id", "age", "occupation", "city", "gender")
     with_users = sessions.join(profiles, "user_id", "inner")
-    n_tasks = params.count()
-    task_filters = broadcast_if_bounded(params.drop("start_date", "end_date"), n_tasks)
-    cohort = with_users.join(task_filters, "task_id", "inner").where(_task_cohort_condition())
+    cohort = with_users.join(params.drop("start_date", "end_date"), "task_id", "inner").where(_task_cohort_condition())
     counts = dist.session_bucket_counts(cohort, by=("task_id",))
     names = ["session_count"] + VISIT_COUNT_COLUMNS + STEP_COUNT_COLUMNS
     every_task = params.select("task_id").join(counts, "task_id", "left").select(
@@ -99,7 +94,6 @@ def all_task_conversion(spark: SparkSession, tables: str) -> DataFrame:
     params = runnable_tasks(catalog.tasks(spark, tables), "page").select(
         "task_id", "start_date", "end_date", "page_flow"
     )
-    n_tasks = params.count()
     steps = params.select(
         "task_id",
         F.posexplode(F.arrays_zip(F.slice("page_flow", 1, F.size("page_flow") - 1), F.slice("page_flow", 2, F.size("page_flow") - 1))).alias("pos", "pair"),
@@ -110,23 +104,18 @@ def all_task_conversion(spark: SparkSession, tables: str) -> DataFrame:
         F.col("pair")["1"].alias("to_page"),
     )
     first_pages = params.select("task_id", F.element_at("page_flow", 1).alias("start_page"))
-    per_task = _actions_per_task(spark, tables, params.select("task_id", "start_date", "end_date"))
-
-    pairs = flows.transition_pairs(per_task, by=("task_id",))
-    wanted = steps.select("task_id", "from_page", "to_page").distinct()
-    n_steps = steps.count()
-    counts = (
-        pairs.join(broadcast_if_bounded(wanted, n_steps), ["task_id", "from_page", "to_page"], "left_semi")
-        .groupBy("task_id", "from_page", "to_page")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("views"))
-    )
-    split_views = steps.join(counts, ["task_id", "from_page", "to_page"], "left").select(
+    actions, days = _needed_actions(spark, tables, params), _task_days(params)
+
+    moves = flows.transitions_by_range(actions, days)
+    split_views = steps.join(moves, ["task_id", "from_page", "to_page"], "left").select(
         "task_id", "step", "from_page", "to_page", F.coalesce("views", F.lit(0)).cast("bigint").alias("views")
     )
+    daily_views = actions.groupBy("date", F.col("page_id").alias("start_page")).agg(F.count(F.lit(1)).alias("views"))
     start_counts = (
-        per_task.join(broadcast_if_bounded(first_pages, n_tasks), "task_id", "inner")
+        first_pages.join(days, "task_id")
+        .join(daily_views, ["date", "start_page"])
         .groupBy("task_id")
-        .agg(F.count_if(F.col("page_id") == F.col("start_page")).cast("bigint").alias("views"))
+        .agg(F.sum("views").alias("views"))
     )
     start_views = first_pages.join(start_counts, "task_id", "left").select(
         "task_id", "start_page", F.coalesce("views", F.lit(0)).cast("bigint").alias("views")
