@@ -121,6 +121,23 @@ def session_category_clicks(actions: DataFrame) -> DataFrame:
     )
 
 
+def session_category_counts(actions: DataFrame) -> DataFrame:
+    """Clicks, orders and payments per session and category: the base of both the scorecard and the top sessions."""
+    return _counts(category_mentions(actions), ["session_id", "category_id"])
+
+
+def scorecard_of_counts(counts: DataFrame) -> DataFrame:
+    """The category scorecard, from the counts per session."""
+    return counts.groupBy("category_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ["click_count", "order_count", "payment_count"]]
+    )
+
+
+def clicks_of_counts(counts: DataFrame) -> DataFrame:
+    """Clicks per session and category, from the counts; only categories that the session clicked."""
+    return counts.where(F.col("click_count") > 0).select("session_id", "category_id", "click_count")
+
+
 def top_category_session_clicks(session_clicks: DataFrame, top: DataFrame, n: int = 10) -> DataFrame:
     """Per-session clicks restricted to the top categories (at most n ids, broadcast)."""
     ids = broadcast_if_bounded(top.select("category_id"), n)
@@ -146,7 +163,7 @@ def top_sessions_per_category(top_clicks: DataFrame, n: int = 10) -> DataFrame:
 def top_session_details(
     details: DataFrame, winners: DataFrame, max_winners: int = 100, distinct_sessions: bool = False
 ) -> DataFrame:
-    """Cohort actions of each chosen session, once per category it was chosen for.
+    """Actions of each chosen session, once per category it was chosen for.
 
     With `distinct_sessions`, each chosen session's actions appear once (a semi
     join) and carry no category. The winners are at most top_categories x

@@ -289,9 +289,8 @@ def top_sessions_per_category(
     return cat.top_sessions_per_category(_top_clicks(cohort_actions(spark, tables, params), top_categories), top_sessions)
 
 
-def _top_session_details(details: DataFrame, top_categories: int, top_sessions: int) -> DataFrame:
-    winners = cat.top_sessions_per_category(_top_clicks(details, top_categories), top_sessions)
-    return cat.top_session_details(details, winners, top_categories * top_sessions)
+def _top_sessions(details: DataFrame, top_categories: int, top_sessions: int) -> DataFrame:
+    return cat.top_sessions_per_category(_top_clicks(details, top_categories), top_sessions)
 
 
 def top_session_details(
@@ -301,7 +300,9 @@ def top_session_details(
     top_categories: int = 10,
     top_sessions: int = 10,
 ) -> DataFrame:
-    return _top_session_details(cohort_actions(spark, tables, params), top_categories, top_sessions)
+    ranged, cohort = _cohort(spark, tables, params)
+    winners = _top_sessions(ses.cohort_actions(ranged, cohort), top_categories, top_sessions)
+    return cat.top_session_details(ranged, winners, top_categories * top_sessions)
 
 
 def session_details(
@@ -313,9 +314,11 @@ def session_details(
     top_categories: int = 10,
     top_sessions: int = 10,
 ) -> DataFrame:
-    cohort, details = _details(spark, tables, params)
-    sampled = smp.sample_details(details, _sample(cohort, sample_size, seed), sample_size)
-    return cat.session_details(sampled, _top_session_details(details, top_categories, top_sessions))
+    # Chosen sessions belong to the cohort, so their actions are fetched from the log itself.
+    ranged, cohort = _cohort(spark, tables, params)
+    sampled = smp.sample_details(ranged, _sample(cohort, sample_size, seed), sample_size)
+    winners = _top_sessions(ses.cohort_actions(ranged, cohort), top_categories, top_sessions)
+    return cat.session_details(sampled, cat.top_session_details(ranged, winners, top_categories * top_sessions))
 
 
 # ---------------------------------------------------------------- page flow

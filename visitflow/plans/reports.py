@@ -1,8 +1,8 @@
 """The two task-driven reports and the writers of their result tables.
 
-`session_report` runs one session task: it selects the cohort once, keeps the
-cohort and its actions persisted while five results are derived from them, and
-replaces the task's rows in five tables. `page_flow_report` runs one page-flow
+`session_report` runs one session task: it keeps the cohort and its category
+counts per session while five results are derived from them, reads full actions
+only for the chosen sessions, and replaces the task's rows in five tables. `page_flow_report` runs one page-flow
 task as a single lazy plan and replaces the task's one conversion row.
 """
 
@@ -198,17 +198,17 @@ def session_report(
     users = catalog.users(spark, tables)
     cohort = ses.session_cohort(ses.sessions_with_users(ses.session_summary(ranged), users), params)
     cohort = cohort.persist(StorageLevel.MEMORY_AND_DISK)
-    details = ses.cohort_actions(ranged, cohort).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = cat.session_category_counts(ses.cohort_actions(ranged, cohort)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         distribution = dist.session_distribution(dist.session_bucket_counts(cohort))
         quotas = smp.sample_quotas(smp.hourly_session_counts(cohort), sample_size)
         sample = smp.stratified_sample(cohort, quotas, sample_size, seed)
-        top = cat.top_categories(cat.category_scorecard(details), top_categories)
-        top_clicks = cat.top_category_session_clicks(cat.session_category_clicks(details), top, top_categories)
+        top = cat.top_categories(cat.scorecard_of_counts(counts), top_categories)
+        top_clicks = cat.top_category_session_clicks(cat.clicks_of_counts(counts), top, top_categories)
         winners = cat.top_sessions_per_category(top_clicks, top_sessions)
         detail = cat.session_details(
-            smp.sample_details(details, sample, sample_size),
-            cat.top_session_details(details, winners, top_categories * top_sessions),
+            smp.sample_details(ranged, sample, sample_size),
+            cat.top_session_details(ranged, winners, top_categories * top_sessions),
         )
         outputs = [
             (res.SESSION_STATS_TABLE, stats_rows(distribution, task_id)),
@@ -217,17 +217,17 @@ def session_report(
             (res.TOP_CATEGORIES_TABLE, top_category_rows(top, task_id)),
             (res.TOP_SESSIONS_TABLE, top_session_rows(winners, task_id)),
         ]
-        counts = None
+        written = None
         for table, rows in outputs:
             body = rows.drop("task_id")
             res.write_task_rows(body, root, table, task_id)
             n = res.read_task_rows(spark, root, table, task_id, body.schema).agg(
                 F.lit(table).alias("output"), F.count(F.lit(1)).cast("bigint").alias("row_count")
             )
-            counts = n if counts is None else counts.unionByName(n)
-        return counts
+            written = n if written is None else written.unionByName(n)
+        return written
     finally:
-        details.unpersist()
+        counts.unpersist()
         cohort.unpersist()
 
 
