@@ -132,3 +132,5 @@ def test_site_templates_go_and_quoted_paragraphs_stay(spark):
     assert [found[i].text for i in (3, 103, 200, 201)] == ["story 3", "quote\n\nn3", "", "x"]
     assert all(r.n_chars == len(r.text) for r in found.values())
     assert site_text.extract_text(pages.limit(0)).count() == 0
+    split = {r.page_id: r for r in site_text.extract_text(pages, broadcast_hashes=-1).collect()}
+    assert split == found

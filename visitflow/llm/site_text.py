@@ -25,6 +25,10 @@ from visitflow.llm.storage import saved
 #: A subtree is template if it occurs on at least this many pages and this share of its host's pages.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.05
+#: The templates of all sites are sent to every executor up to this many hashes of eight bytes.
+BROADCAST_HASHES = 2_000_000
+#: Beyond that, the pages of one host are dealt to this many parts.
+HOST_PARTS = 64
 
 #: Elements whose content is no text of the page.
 _RAW = "script style noscript template textarea title svg math iframe object canvas".split()
@@ -217,7 +221,19 @@ def site_templates(pages: DataFrame) -> DataFrame:
     return often.groupBy("host").agg(F.collect_set("hash").alias("hashes"))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def _with_templates(pages: DataFrame, templates: DataFrame, broadcast_hashes: int) -> DataFrame:
+    """`pages` with `__hashes`, the template of their host; no host's pages ever gather in one task."""
+    templates = templates.select(F.col("host").alias("__host"), F.col("hashes").alias("__hashes"))
+    pages = pages.withColumn("__host", _host())
+    total = templates.agg(F.sum(F.size("__hashes") + 8)).first()[0] or 0  # a host's name and row take some bytes too
+    if total <= broadcast_hashes:
+        return pages.join(F.broadcast(templates), "__host", "left").drop("__host")
+    part = F.pmod(F.xxhash64("url", "html"), F.lit(HOST_PARTS))
+    parts = templates.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<bigint>")))
+    return pages.withColumn("__part", part).join(parts, ["__host", "__part"], "left").drop("__host", "__part")
+
+
+def extract_text(pages: DataFrame, broadcast_hashes: int = BROADCAST_HASHES) -> DataFrame:
     """`pages` with `text`, the main text of `html`, and `n_chars`, its length in characters.
 
     Blocks follow page order, separated by an empty line; white space within a block is one space. A page without
@@ -231,7 +247,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
         pairs = zip(sources, templates, strict=True)
         return pa.array([main_text(s.as_py(), t.values.to_numpy() if t.is_valid else none) for s, t in pairs], pa.string())
 
-    templates = saved(site_templates(pages)).select(F.col("host").alias("__host"), F.col("hashes").alias("__hashes"))
-    joined = pages.withColumn("__host", _host()).join(templates, "__host", "left")
+    joined = _with_templates(pages, saved(site_templates(pages)), broadcast_hashes)
     found = joined.withColumn("text", text(F.col("html").cast("string"), F.col("__hashes")))
-    return found.withColumn("n_chars", F.length("text").cast("bigint")).drop("__host", "__hashes")
+    return found.withColumn("n_chars", F.length("text").cast("bigint")).drop("__hashes")
