@@ -134,3 +134,13 @@ def test_site_templates_go_and_quoted_paragraphs_stay(spark):
     assert site_text.extract_text(pages.limit(0)).count() == 0
     split = {r.page_id: r for r in site_text.extract_text(pages, broadcast_hashes=-1).collect()}
     assert split == found
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    story = "<article><h1>Story</h1><p>told</p></article>"
+    bodies = [f"<div class=page><div>Our shop</div>{story}</div>"] * 5 + ["<div><p>plain</p><p>words</p></div>"] * 5
+    bodies += [f"<div>Our shop</div><p>other {i}</p>" for i in range(10)]
+    rows = [(i, f"https://small.example/{i}", page(b)) for i, b in enumerate(bodies)]
+    found = site_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    texts = [r.text for r in found.orderBy("page_id").collect()]
+    assert texts == ["Story\n\ntold"] * 5 + ["plain\n\nwords"] * 5 + [f"other {i}" for i in range(10)]

@@ -2,9 +2,10 @@
 
 Pages of one site repeat the same menus, banners and footers. Every element subtree of a page is hashed, and
 Spark counts on how many pages of each host it occurs. Subtrees that recur on many pages of their host are
-template and go. Two rules frame this: elements that say themselves that they are not article text (menus,
-forms, adverts and so on) always go, which covers hosts with few pages, and a text block inside the element that
-the page declares as its article stays, however often a site quotes it.
+template and go. Three rules frame this: elements that say themselves that they are not article text (menus,
+forms, adverts and so on) always go, which covers hosts with few pages; a text block inside the element that
+the page declares as its article stays, however often a site quotes it; and pages with the same text count as one,
+so a page that exists in several copies is no template of itself.
 """
 
 from __future__ import annotations
@@ -89,6 +90,33 @@ class Page:
         """A hash of each element's tag, text and inner elements, as signed 64-bit numbers."""
         return [n.digest.intdigest() - (1 << 63) for n in self.nodes]
 
+    def text(self) -> str:
+        return "\n\n".join(b for b, k in zip(self.blocks, self.kept, strict=True) if k)
+
+    def keep_articles(self) -> None:
+        """Keep only blocks inside the page's articles, if it declares any."""
+        if any(n.tag in _ARTICLE and not n.dropped for n in self.nodes):
+            inside = [False] * len(self.blocks)
+            for node in self.nodes:
+                if node.tag in _ARTICLE:
+                    inside[node.first : node.last] = [True] * (node.last - node.first)
+            self.kept = [k and i for k, i in zip(self.kept, inside, strict=True)]
+
+    def parts(self) -> list[int]:
+        """The elements with text that may be template: none inside an article, and none that holds one or, on a page
+        without articles, all of the page's text."""
+        holds = set()
+        for node in self.nodes:
+            if node.tag in _ARTICLE and not node.dropped:
+                above = node.parent
+                while above >= 0 and above not in holds:
+                    holds.add(above)
+                    above = self.nodes[above].parent
+        if not holds and any(self.kept):
+            first, last = self.kept.index(True), len(self.kept) - self.kept[::-1].index(True)
+            holds = {i for i, n in enumerate(self.nodes) if n.first <= first and n.last >= last}
+        return [i for i, n in enumerate(self.nodes) if i and n.last > n.first and not n.article and i not in holds]
+
 
 def _says_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE or (tag == "header" and not in_article):
@@ -171,6 +199,7 @@ def parse_page(source: str) -> Page:
     while here:
         here = close(here)
     nodes[0].last = len(page.blocks)
+    page.keep_articles()
     return page
 
 
@@ -178,18 +207,12 @@ def main_text(source: str | None, template: np.ndarray) -> str:
     """The text of a page without its asides and without the subtrees whose hashes are in `template`."""
     page = parse_page(source or "")
     if len(template):
-        known = np.isin(np.array(page.hashes()), template)
+        hashes, parts = page.hashes(), page.parts()
+        known = np.isin(np.array([hashes[i] for i in parts], np.int64), template)
         for i in np.flatnonzero(known):
-            node = page.nodes[i]
-            if not node.article:
-                page.kept[node.first : node.last] = [False] * (node.last - node.first)
-    if any(n.tag in _ARTICLE and not n.dropped for n in page.nodes):
-        inside = np.zeros(len(page.blocks), bool)
-        for node in page.nodes:
-            if node.tag in _ARTICLE:
-                inside[node.first : node.last] = True
-        page.kept = [k and bool(i) for k, i in zip(page.kept, inside, strict=True)]
-    return "\n\n".join(b for b, k in zip(page.blocks, page.kept, strict=True) if k)
+            node = page.nodes[parts[i]]
+            page.kept[node.first : node.last] = [False] * (node.last - node.first)
+    return page.text()
 
 
 def _host() -> Column:
@@ -200,24 +223,30 @@ def _host() -> Column:
 def site_templates(pages: DataFrame) -> DataFrame:
     """The subtrees that recur on many pages of their host: columns `host` and `hashes`, one row per host.
 
-    A subtree counts once per page. Each list is short however large the host is, because every subtree in it
+    A subtree counts once per page, and pages of a host with the same text count as one page. Each list is short however large the host is, because every subtree in it
     takes up at least `TEMPLATE_SHARE` of the host's pages.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, hashes = [], []
+            hosts, hashes, texts = [], [], []
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 page = parse_page(source.as_py() or "")
-                found = {h for n, h in zip(page.nodes[1:], page.hashes()[1:], strict=True) if n.last > n.first and not n.article}
+                all_hashes = page.hashes()
+                # The row without a hash stands for the page itself.
+                found = [None, *{all_hashes[i] for i in page.parts()}]
                 hosts += [host] * len(found)
                 hashes += found
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], ["host", "hash"])
+                texts += [xxhash.xxh64_intdigest(page.text()) - (1 << 63)] * len(found)
+            columns = [pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(texts, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "hash", "page"])
 
     sources = pages.select(_host().alias("host"), F.col("html").cast("string").alias("html"))
-    sizes = sources.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = sources.mapInArrow(count, "host string, hash bigint").groupBy("host", "hash").agg(F.count("*").alias("found"))
-    often = counts.where(F.col("found") >= TEMPLATE_PAGES).join(sizes, "host").where(F.col("found") >= F.col("pages") * TEMPLATE_SHARE)
+    found = sources.mapInArrow(count, "host string, hash bigint, page bigint")
+    counts = found.groupBy("host", "hash").agg(F.count_distinct("page").alias("found"))
+    counts = saved(counts.where(F.col("hash").isNull() | (F.col("found") >= TEMPLATE_PAGES)))
+    sizes = counts.where("hash is null").select("host", F.col("found").alias("pages"))
+    often = counts.where("hash is not null").join(sizes, "host").where(F.col("found") >= F.col("pages") * TEMPLATE_SHARE)
     return often.groupBy("host").agg(F.collect_set("hash").alias("hashes"))
 
 
