@@ -112,6 +112,11 @@ def page(body):
         (page("<nav>menu</nav><article><h1>A &amp; B</h1><p>one\n two<br>three<p><b>bold</b>er</article><footer>f</footer>"), "A & B\n\none two three\n\nbolder"),
         (page("<div class='cookie-notice'>ok?</div><div id=main><p>text</p></div><div class=comments><p>first!</p></div>"), "text"),
         (page("<p>a<script>if (a < b) '</p>'</script>b</p><form><label>name</label></form><!-- no > --><aside>x</aside>"), "ab"),
+        (page("<article style='overflow:hidden' data-hidden=false><p>see <a href='/hidden-gems'>gems</a> <i title='a hidden b'>now</i></article>"), "see gems now"),
+        (page("<h2 id=related-work>Related</h2><section id='search-methods'>how</section><div class='search-methods navy'>what</div>"), "Related\n\nhow\n\nwhat"),
+        (page("<article><div class=post-header>T</div><div id=comments-on-x>a</div><figure><pre>code</pre><figcaption>Caption</figcaption></figure></article>"), "T\n\na\n\ncode\n\nCaption"),
+        (page("<p>a<svg/>b<math class='x' />c<svg width=5 hidden/>d<svg><text>no</text></svg>e"), "abcde"),
+        (page("<div class='site-footer'>f</div><div id='main-nav'>n</div><div class='x share-buttons'>s</div><div class=sign-up-form>u</div><p hidden>h</p><p>text"), "text"),
         ("plain &lt;text&gt; 1 < 2", "plain <text> 1 < 2"),
         ("<p>open <i>forever", "open forever"),
         ("", ""),

@@ -34,7 +34,7 @@ HOST_PARTS = 64
 #: Elements whose content is no text of the page.
 _RAW = "script style noscript template textarea title svg math iframe object canvas".split()
 #: Elements that hold something other than the article.
-_ASIDE = set("head nav footer aside form button select dialog menu figure audio video".split()) | set(_RAW)
+_ASIDE = set("head nav footer aside form button select dialog menu audio video".split()) | set(_RAW)
 #: Elements without an end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand within a line; all others begin and end a block.
@@ -50,18 +50,27 @@ _CLOSES |= {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
 #: Elements beyond which a start tag closes nothing.
 _SCOPES = {"table", "ul", "ol", "dl", "div", "article", "section", "main", "body", "blockquote"}
 
-#: Words in a class, id or role that mark menus, headers, footers, sidebars, notices, adverts, forms and comments.
-_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|"
-    r"side-?bar|widget\w*|related|share|sharing|social|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|"
-    r"subscri\w*|sign-?up|log-?in|search|contentinfo|complementary|comments?|disqus|repl(?:y|ies)|respond)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Words that mark menus, headers, footers, sidebars, notices, adverts, forms and comments.
+_MARK = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo(?:s|ted|tion\w*)?|banners?|nav(?:s|bar|list|links?|items?|igation)?|menu(?:s|bar|list|items?)?|breadcrumbs?|header|masthead|"
+    r"footer|sidebar|widgets?|related|share|sharing|social|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|"
+    r"subscri\w*|signup|login|search|contentinfo|complementary|comments?|disqus|reply|replies|respond"
 )
+#: Words that say where or in what shape a marked element stands.
+_LAYOUT = re.compile(
+    r"site|page|main|global|top|bottom|left|right|upper|lower|primary|secondary|mobile|desktop|sticky|fixed|wp|js|the|my|"
+    r"wrap|wrapper|container|inner|outer|area|bar|box|block|section|panel|row|column|col|list|items?|links?|buttons?|icons?|"
+    r"form|field|input|title|text|content|body|posts?|articles?|stories|media|slot|unit|tabs?|thread|\d+(?:x\d+)?"
+)
+#: Elements whose id is the target of links to a place in the text.
+_ANCHORS = {"h1", "h2", "h3", "h4", "h5", "h6", "section", "p", "a", "span", "li", "dt"}
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.DOTALL
 )
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in _RAW}
-_ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)\b\s*(?:=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"?|'[^']*'?|[^\s>]+))?")
+#: The end of a start tag that closes itself; a slash within an unquoted value does not.
+_SELF_CLOSED = re.compile(r"(?<!=)(?:^|[\s\"']|(?:^|\s)[^\s\"'=]+)/$")
 _BLANK = re.compile(r"\s+")
 
 
@@ -118,15 +127,28 @@ class Page:
         return [i for i, n in enumerate(self.nodes) if i and n.last > n.first and not n.article and i not in holds]
 
 
+def _marked(name: str) -> bool:
+    """Whether a class, role or id as a whole names a part of the page beside the article, such as `site-footer`.
+
+    A marker word among others, as in `search-methods`, does not count.
+    """
+    name = re.sub(r"(?<![a-z])(side|sign|log)-(bar|up|in)(?![a-z])", r"\1\2", name.lower())
+    words = [w for w in re.split(r"[_-]+", name) if w]
+    return any(map(_MARK.fullmatch, words)) and all(_MARK.fullmatch(w) or _LAYOUT.fullmatch(w) for w in words)
+
+
 def _says_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE or (tag == "header" and not in_article):
         return True
-    for name, value in _ATTRIBUTE.findall(attributes) if "=" in attributes or "hidden" in attributes.lower() else ():
+    for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or (name == "aria-hidden" and value.lower() == "true"):
-            return True
-        if name in ("class", "id", "role") and tag not in ("body", "html", *_ARTICLE) and _MARKS.search(value):
+        if name == "hidden" or (name == "aria-hidden" and value.strip().lower() == "true"):
             return True
+        names = name in ("class", "role") or (name == "id" and not in_article and tag not in _ANCHORS)
+        if names and tag not in ("body", "html", *_ARTICLE):
+            # An article's own header holds its headline.
+            if any(_marked(n) for n in value.split() if not (in_article and "header" in n.lower())):
+                return True
     return False
 
 
@@ -177,6 +199,8 @@ def parse_page(source: str) -> Page:
                     here = close(here)
                 here = close(here)
             continue
+        if tag in ("svg", "math") and _SELF_CLOSED.search(attributes):
+            continue
         if tag in _RAW_END:
             end = _RAW_END[tag].search(source, at)
             at = end.start() if end else len(source)
