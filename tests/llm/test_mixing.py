@@ -24,6 +24,17 @@ def test_sources_without_weight_come_last():
     assert mixing.schedule({}, {}) == []
 
 
+def test_shares_hold_until_every_source_has_run_out():
+    sizes = {f"s{i:02}": 300 * (i + 1) for i in range(70)}
+    weights = {s: 1 + i % 2 for i, s in enumerate(sizes)}
+    phases = mixing.schedule(sizes, weights)
+    for start in {p.first_slot for p in phases}:
+        live = {p.source: len(p.places) / p.period for p in phases if p.first_slot == start}
+        total = sum(weights[s] for s in live)
+        assert all(abs(share - weights[s] / total) < 0.02 / len(live) for s, share in live.items())
+    assert len({p.first_slot for p in phases}) > 50
+
+
 def test_documents_follow_target_shares(spark):
     # Made-up texts: source a holds three quarters of all characters.
     rows = [(i, "x" * (50 + i % 7), "a" if i % 4 else "b", "clash") for i in range(4000)]

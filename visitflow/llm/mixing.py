@@ -29,8 +29,6 @@ BLOCK_CHARS = 100_000
 SLOTS_PER_SOURCE = 100
 #: Pieces into which each source is cut to number its characters; a hot source is spread over as many tasks.
 LANES = 1024
-#: Times that weights are scaled up because a source ran out; what is left then is spread evenly to the end.
-PHASES = 50
 
 
 class Phase(NamedTuple):
@@ -75,13 +73,13 @@ def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[Phase]:
     Sources without a positive weight follow when all others have run out.
     """
     left = {s: n for s, n in sorted(blocks.items()) if n > 0}
-    done, phases, start, turn = dict.fromkeys(left, 0), [], 0, 0
+    done, phases, start = dict.fromkeys(left, 0), [], 0
+    # Each turn uses up a source, so there are at most as many turns as sources.
     while left:
-        live = {s: weights[s] for s in left if weights.get(s, 0) > 0} if turn < PHASES else {}
-        live = live or dict(left)
+        live = {s: weights[s] for s in left if weights.get(s, 0) > 0} or dict(left)
         counts = quotas(live, SLOTS_PER_SOURCE * len(live))
         order = one_period(counts)
-        periods = (min if turn < PHASES else max)(ceil(left[s] / n) for s, n in counts.items())
+        periods = min(ceil(left[s] / n) for s, n in counts.items())
         places: dict[str, list[int]] = {s: [] for s in live}
         for slot, source in enumerate(order):
             places[source].append(slot)
@@ -91,7 +89,6 @@ def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[Phase]:
             left[source] -= n * periods
         left = {s: n for s, n in left.items() if n > 0}
         start += len(order) * periods
-        turn += 1
     return phases
 
 
@@ -126,9 +123,8 @@ def schedule_documents(docs: DataFrame, weights: dict[str, float] | None = None,
         schedule(blocks, smoothed_weights(sizes) if weights is None else weights),
         "__source string, first_block bigint, first_slot bigint, period bigint, places array<int>",
     )
-    per_source = phases.groupBy("__source").agg(
-        F.sort_array(F.collect_list(F.struct("first_block", "first_slot", "period", "places"))).alias("__phases")
-    )
+    firsts = phases.groupBy("__source").agg(F.sort_array(F.collect_list("first_block")).alias("__firsts"))
+    phases = phases.select("__source", F.col("first_block").alias("__first"), F.struct("first_block", "first_slot", "period", "places").alias("__phase"))
     # A source has at most `LANES` rows here.
     before = Window.partitionBy("__source").orderBy("__lane").rowsBetween(Window.unboundedPreceding, -1)
     starts = lanes.select("__source", "__lane", F.coalesce(F.sum("__lane_chars").over(before), F.lit(0)).alias("__lane_start"))
@@ -138,8 +134,9 @@ def schedule_documents(docs: DataFrame, weights: dict[str, float] | None = None,
         rows.withColumn("__before", F.coalesce(F.sum("__chars").over(within), F.lit(0)))
         .join(starts, ["__source", "__lane"])
         .withColumn("mix_block", F.floor((F.col("__lane_start") + F.col("__before")) / block_chars).cast("bigint"))
-        .join(per_source, "__source")
-        .withColumn("__phase", F.element_at(F.filter("__phases", lambda p: p.first_block <= F.col("mix_block")), -1))
+        .join(F.broadcast(firsts), "__source")
+        .withColumn("__first", F.element_at(F.filter("__firsts", lambda first: first <= F.col("mix_block")), -1))
+        .join(F.broadcast(phases), ["__source", "__first"])
     )
     since = F.col("mix_block") - F.col("__phase.first_block")
     turns = F.size("__phase.places")
