@@ -10,6 +10,7 @@ from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitflow.llm import exact_copies, jobs, mixing, near_copies, quality, sentencepiece_codec
 from visitflow.llm.storage import shared_folder
@@ -32,12 +33,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, ordered so that sources follow one another in their target shares."""
-    return mixing.mix_sources(docs)
+    """All documents, numbered by `mix_position` so that in its order sources follow one another in their target shares.
+
+    Readers of several files do not keep their order, so the rows carry it. Numbers rise but have gaps.
+    """
+    return mixing.mix_sources(docs).withColumn("mix_position", F.monotonically_increasing_id())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document."""
+    """The token ids of each document, with its place in the mixture."""
     return sentencepiece_codec.encode_documents(docs, jobs.piece_model()).drop("text")
 
 
