@@ -41,6 +41,25 @@ def test_repeated_passages(spark):
     assert repeated_passages.repeated_passages(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_passages_around_a_frequent_phrase(spark):
+    rng = np.random.default_rng(5)
+    own = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10**6, n))
+    phrase, left, right = own(30), own(12), own(12)
+    texts = [f"{own(40)} {phrase} {own(40)}" for _ in range(1500)]
+    for i in (100, 900):
+        texts[i] = f"{own(40)} {left} {phrase} {right} {own(40)}"
+    # These match longer on one side, but not by 50 words in all.
+    texts += [f"{own(40)} {left} {phrase} {own(40)}", f"{own(40)} {phrase} {right} {own(40)}"]
+    # In one partition, so that the phrase is frequent in a slice of text.
+    found = repeated_passages.repeated_passages(documents(spark, texts).coalesce(1)).collect()
+    assert {(r.doc_id, r.first_word, r.end_word) for r in found} == passages_by_force(texts) == {(100, 40, 94), (900, 40, 94)}
+    assert {r.doc_id: r.kept for r in found} == {100: True, 900: False}
+    texts = [f"{own(i % 9)} {left} {phrase} {right} {own(i % 7)}" for i in range(600)]
+    found = repeated_passages.repeated_passages(documents(spark, texts).coalesce(1)).collect()
+    assert {(r.doc_id, r.first_word, r.end_word) for r in found} == passages_by_force(texts)
+    assert [r.doc_id for r in found if r.kept] == [0]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((30, 24))

@@ -3,9 +3,11 @@
 A suffix array over every word of a corpus is far larger than the corpus. This one keeps only suffixes that begin
 at minimisers: of every `WINDOW` consecutive word sequences of `ANCHOR_WORDS` words, the one with the smallest hash.
 The choice depends on the text alone, so a shared passage of `MIN_WORDS` words has the same suffix kept in every
-document it occurs in. Suffixes are partitioned by their first words, sorted, and compared with their neighbours
-in other documents; each match is then extended word by word to the right and to the left. The same is done in
-the order of the text before the suffix, so the longest match on either side is a neighbour in one of the orders.
+document it occurs in. Suffixes are partitioned by their first words. Every stretch of `MIN_WORDS` words around
+those is then compared with the same stretch of all others, so a passage is found whatever else matches.
+
+First words that are very frequent would fill one task. Their suffixes are dealt by the text of each stretch instead,
+and each task passes on only a few of the equal stretches it has seen.
 
 Every suffix carries the words around it as 16-bit hashes, just far enough to prove a passage of the least length.
 Longer passages hold several kept suffixes, whose spans are joined in the end. At a passage's border, about one
@@ -14,7 +16,7 @@ span in 65,000 is a word too long because two different words share a hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,12 @@ ANCHOR_WORDS = 16
 WINDOW = MIN_WORDS - ANCHOR_WORDS + 1
 #: Words kept before and after the first ones.
 AROUND = MIN_WORDS - ANCHOR_WORDS
-#: A task that sees a suffix beginning more often than this deals it out over several groups, each at least this large.
-GROUP_ROWS = 256
+#: First words that begin more suffixes than this in one slice of text are frequent.
+FREQUENT = 256
 
-_SUFFIXES = "key bigint, share int, doc_id bigint, at int, before binary, after binary"
+_FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (2, AROUND), dtype=np.uint64) | np.uint64(1)
+_SUFFIXES = "key bigint, doc_id bigint, at int, before binary, after binary"
+_SPANS = "doc_id bigint, first_word int, end_word int, later boolean"
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,11 +77,8 @@ def _around(codes: np.ndarray, rows: np.ndarray, at: np.ndarray, first: int, ste
     return np.where(inside & (rows[index] == rows[at][:, None]), codes[index], 0).astype(">u2")
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def fixed(values: np.ndarray) -> pa.Array:
-        kind = pa.binary(2 * AROUND)
-        return pa.Array.from_buffers(kind, len(values), [None, pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
-
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The kept suffixes of each slice of text: hash of the first words, document, first word, words before and after."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for part in text_slices(batch.column(1)):
@@ -85,101 +86,198 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = hash_words(part, words)
             at, keys = kept_suffixes(hashes, words.row)
             codes = (hashes % np.uint64(65535)).astype(np.uint16) + np.uint16(1)
-            order = np.argsort(keys, kind="stable")
-            at, keys = at[order], keys[order]
-            first = np.searchsorted(keys, keys)
-            size = np.searchsorted(keys, keys, "right") - first
-            share = (np.arange(len(keys)) - first) % np.maximum(1, size // GROUP_ROWS)
-            columns = [
-                pa.array(keys.view(np.int64)),
-                pa.array(share.astype(np.int32)),
-                pa.array(ids[part.first_row + words.row[at]]),
-                pa.array((at - np.searchsorted(words.row, words.row[at])).astype(np.int32)),
-                fixed(_around(codes, words.row, at, -1, -1)),
-                fixed(_around(codes, words.row, at, ANCHOR_WORDS, 1)),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "share", "doc_id", "at", "before", "after"])
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading words two sets of rows have in common, row by row."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
-
-
-def shared_spans(group: np.ndarray, doc: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Document, first word and end of each passage of at least `MIN_WORDS` words that a neighbour shares.
-
-    Rows of a group begin with the same `ANCHOR_WORDS` words.
+            place = at - np.searchsorted(words.row, words.row[at])
+            before, after = _around(codes, words.row, at, -1, -1), _around(codes, words.row, at, ANCHOR_WORDS, 1)
+            yield keys, ids[part.first_row + words.row[at]], place, before, after
+
+
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for keys, *_ in _slices(batches):
+        found, counts = np.unique(keys, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found[counts > FREQUENT].view(np.int64))], ["key"])
+
+
+def _stretches(keys: np.ndarray, before: np.ndarray, after: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each number of words before the first ones: which rows have a stretch of `MIN_WORDS` there, and its hash."""
+    total = keys + (after * _FACTORS[1]).sum(axis=1, dtype=np.uint64)
+    for left in range(AROUND + 1):
+        right = AROUND - left
+        if left:
+            total = total + before[:, left - 1] * _FACTORS[0, left - 1] - after[:, right] * _FACTORS[1, right]
+        whole = np.ones(len(keys), bool)
+        if left:
+            whole &= before[:, left - 1] != 0
+        if right:
+            whole &= after[:, right - 1] != 0
+        rows = np.flatnonzero(whole)
+        yield left, rows, total[rows]
+
+
+def _ends(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the first and of the last row with the same code, for every row."""
+    order = np.argsort(codes, kind="stable")
+    ordered = codes[order]
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(codes) else np.zeros(0, np.int64)
+    sizes = np.diff(np.r_[starts, len(codes)])
+    low, high = np.empty(len(codes), np.int64), np.empty(len(codes), np.int64)
+    low[order], high[order] = np.repeat(order[starts], sizes), np.repeat(order[starts + sizes - 1], sizes)
+    return low, high
+
+
+class _Reach:
+    """The union of the stretches found around each suffix; all of them hold its first words, so it has no gaps."""
+
+    def __init__(self, rows: int) -> None:
+        self.most, self.least = np.full(rows, -1), np.full(rows, AROUND)
+
+    def add(self, rows: np.ndarray, left: int) -> None:
+        self.most[rows] = left
+        self.least[rows] = np.minimum(self.least[rows], left)
+
+    def spans(self, doc: np.ndarray, at: np.ndarray, later: bool) -> pa.RecordBatch:
+        i = np.flatnonzero(self.most >= 0)
+        first, end = at[i] - self.most[i], at[i] - self.least[i] + MIN_WORDS
+        columns = [pa.array(doc[i], pa.int64()), pa.array(first, pa.int32()), pa.array(end, pa.int32()), pa.array(np.full(len(i), later))]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "first_word", "end_word", "later"])
+
+
+def shared_spans(keys: np.ndarray, doc: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray, within: bool) -> list[pa.RecordBatch]:
+    """The spans around each suffix that occur again, and those of them that an earlier place has.
+
+    Rows are in order of document and place.
     """
-    found = []
-    for side, other in ((after, before), (before, after)):
-        text = np.ascontiguousarray(np.concatenate([side, other], axis=1)).view(f"S{4 * AROUND}")[:, 0]
-        order = np.lexsort((doc, text, group))
-        g, d = group[order], doc[order]
-        # The nearest rows of other documents stand just outside the run of rows of one's own document.
-        first = np.flatnonzero(np.r_[True, (g[1:] != g[:-1]) | (d[1:] != d[:-1])])
-        run = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(g)]))
-        for neighbour in (first[run] - 1, np.r_[first[1:], len(g)][run]):
-            ok = (neighbour >= 0) & (neighbour < len(g))
-            ok[ok] = g[neighbour[ok]] == g[ok]
-            i, j = order[ok], order[neighbour[ok]]
-            left, right = _common(before[i], before[j]), _common(after[i], after[j])
-            long = left + right + ANCHOR_WORDS >= MIN_WORDS
-            i, left, right = i[long], left[long], right[long]
-            found.append((doc[i], at[i] - left, at[i] + ANCHOR_WORDS + right))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    again, later = _Reach(len(keys)), _Reach(len(keys))
+    for left, rows, codes in _stretches(keys, before.astype(np.uint64), after.astype(np.uint64)):
+        low, high = _ends(codes)
+        d = doc[rows]
+        again.add(rows[(low != high) if within else (d[low] != d[high])], left)
+        later.add(rows[(low != np.arange(len(rows))) if within else (d != d[low])], left)
+    return [again.spans(doc, at, False), later.spans(doc, at, True)]
+
+
+def _suffixes(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The kept suffixes whose first words are not frequent."""
+
+    def fixed(values: np.ndarray) -> pa.Array:
+        kind = pa.binary(2 * AROUND)
+        return pa.Array.from_buffers(kind, len(values), [None, pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _slices(batches):
+            rare = ~np.isin(columns[0], frequent)
+            keys, doc, at, before, after = (c[rare] for c in columns)
+            arrays = [pa.array(keys.view(np.int64)), pa.array(doc), pa.array(at.astype(np.int32)), fixed(before), fixed(after)]
+            yield pa.RecordBatch.from_arrays(arrays, ["key", "doc_id", "at", "before", "after"])
+
+    return run
+
+
+def _frequent_stretches(frequent: np.ndarray, within: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The stretches around frequent first words, by their hash.
+
+    Of equal stretches in a slice, the first document's and the last one go on to be compared with other slices'. For
+    the others it is settled that an earlier place has them: their spans come with `end_word`.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["key", "doc_id", "first_word", "end_word"]
+        for columns in _slices(batches):
+            often = np.flatnonzero(np.isin(columns[0], frequent))
+            often = often[np.lexsort((columns[2][often], columns[1][often]))]
+            keys, doc, at, before, after = (c[often] for c in columns)
+            settled = _Reach(len(keys))
+            for left, rows, codes in _stretches(keys, before.astype(np.uint64), after.astype(np.uint64)):
+                low, high = _ends(codes)
+                here, d = np.arange(len(rows)), doc[rows]
+                open_ = (here == high) | ((here == low) if within else (d == d[low]))
+                settled.add(rows[~open_], left)
+                i = rows[open_]
+                first = pa.array((at[i] - left).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(codes[open_].view(np.int64)), pa.array(doc[i]), first, pa.nulls(len(i), pa.int32())], names)
+            spans = settled.spans(doc, at, True)
+            # Any key does for these; different ones spread them.
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(spans))), *spans.columns[:3]], names)
+
+    return run
+
+
+def _compare(within: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def matrix(column: pa.Array) -> np.ndarray:
         column = column.cast(pa.binary(2 * AROUND))
         data = np.frombuffer(column.buffers()[1], ">u2")
         return data[column.offset * AROUND : (column.offset + len(column)) * AROUND].reshape(-1, AROUND)
 
-    def spans(table: pa.Table) -> pa.RecordBatch:
-        table = table.combine_chunks()
-        key, share, doc, at = (table[c].to_numpy() for c in ("key", "share", "doc_id", "at"))
-        group = np.cumsum(np.r_[0, (key[1:] != key[:-1]) | (share[1:] != share[:-1])])
-        several = np.bincount(group)[group] > 1
-        before, after = (matrix(table[c].chunk(0))[several] for c in ("before", "after"))
+    def spans(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).combine_chunks()
+        key = table["key"].to_numpy()
+        same = key[1:] == key[:-1]
+        several = np.r_[False, same] | np.r_[same, False]
         if not several.any():
-            return pa.RecordBatch.from_pydict({"doc_id": pa.array([], pa.int64()), "first_word": pa.array([], pa.int32()), "end_word": pa.array([], pa.int32())})
-        found = shared_spans(group[several], doc[several], at[several], before, after)
-        kinds = (pa.int64(), pa.int32(), pa.int32())
-        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(found, kinds, strict=True)], ["doc_id", "first_word", "end_word"])
+            return []
+        table = table.filter(pa.array(several)).combine_chunks()
+        key, doc, at = (table[c].to_numpy() for c in ("key", "doc_id", "at"))
+        return shared_spans(key.view(np.uint64), doc, at, matrix(table["before"].chunk(0)), matrix(table["after"].chunk(0)), within)
 
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        key, share = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        # The last group may go on in the next batch.
-        cut = int(np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (share[1:] != share[:-1])])[-1])
-        if held and (cut or (held[-1].column(0)[-1].as_py(), held[-1].column(1)[-1].as_py()) != (key[0], share[0])):
-            yield spans(pa.Table.from_batches([*held, batch[:cut]]))
-            held = []
-        elif cut:
-            yield spans(pa.Table.from_batches([batch[:cut]]))
-        held.append(batch[cut:])
-    if held:
-        yield spans(pa.Table.from_batches(held))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            key = batch.column(0).to_numpy()
+            # The last group may go on in the next batch.
+            cut = int(np.flatnonzero(np.r_[True, key[1:] != key[:-1]])[-1])
+            if held and (cut or held[-1].column(0)[-1].as_py() != key[0]):
+                yield from spans([*held, batch[:cut]])
+                held = []
+            elif cut:
+                yield from spans([batch[:cut]])
+            held.append(batch[cut:])
+        if held:
+            yield from spans(held)
 
+    return run
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Passages of at least `MIN_WORDS` words that also occur in another document.
 
-    One row per passage: `doc_id`, `first_word` (from 0), `end_word` (the first word after it) and `n_words`.
-    Overlapping passages of a document are joined. Words are runs without ASCII white space and are compared as
-    they are. Rows without an id are ignored, and rows with the same id are one document.
+def _spans(docs: DataFrame, within: bool) -> DataFrame:
+    """Spans of at least `MIN_WORDS` words that occur again; once more, with `later`, those that an earlier place has.
+
+    Places are in order of `doc_id` and, if repeats `within` a document count, of words.
     """
-    kept = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    suffixes = kept.where("doc_id is not null").mapInArrow(_suffixes, _SUFFIXES)
-    grouped = suffixes.repartition("key", "share").sortWithinPartitions("key", "share")
-    spans = grouped.mapInArrow(_compare, "doc_id bigint, first_word int, end_word int").distinct()
+    kept = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    # A slice of text has few frequent beginnings, so this is a short list of numbers.
+    frequent = np.array([r.key for r in kept.mapInArrow(_frequent, "key bigint").distinct().collect()], np.int64).view(np.uint64)
+    suffixes = kept.mapInArrow(_suffixes(frequent), _SUFFIXES)
+    spans = suffixes.repartition("key").sortWithinPartitions("key", "doc_id", "at").mapInArrow(_compare(within), _SPANS)
+    if len(frequent):
+        stretches = kept.mapInArrow(_frequent_stretches(frequent, within), "key bigint, doc_id bigint, first_word int, end_word int")
+        settled = stretches.where("end_word is not null")
+        equal = Window.partitionBy("key")
+        place = F.struct("doc_id", "first_word") if within else F.struct("doc_id")
+        compared = stretches.where("end_word is null").withColumns({"low": F.min(place).over(equal), "high": F.max(place).over(equal)})
+        compared = compared.where("low != high").withColumn("end_word", F.col("first_word") + MIN_WORDS).withColumn("later", place != F.col("low"))
+        for later in (False, True):
+            spans = spans.unionByName(settled.select("doc_id", "first_word", "end_word", F.lit(later).alias("later")))
+        spans = spans.unionByName(compared.select("doc_id", "first_word", "end_word", F.lit(False).alias("later")))
+        spans = spans.unionByName(compared.where("later").select("doc_id", "first_word", "end_word", "later"))
+    return spans.distinct()
+
+
+def _joined(spans: DataFrame) -> DataFrame:
+    """Overlapping spans of a document as one."""
     # A document has a few spans for every `MIN_WORDS` of its words.
     earlier = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
     begins = F.col("first_word") > F.coalesce(F.max("end_word").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     joined = spans.withColumn("__begins", begins.cast("int")).withColumn("__passage", F.sum("__begins").over(earlier))
-    passages = joined.groupBy("doc_id", "__passage").agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
-    return passages.select("doc_id", "first_word", "end_word", (F.col("end_word") - F.col("first_word")).alias("n_words"))
+    ends = [F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"), (~F.max("later")).alias("kept")]
+    return joined.groupBy("doc_id", "__passage").agg(*ends).drop("__passage")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Passages of at least `MIN_WORDS` words that also occur in another document.
+
+    One row per passage: `doc_id`, `first_word` (from 0), `end_word` (the first word after it), `n_words`, and `kept`,
+    whether no document with a smaller id has any `MIN_WORDS` words of it. Overlapping passages of a document are
+    joined. Words are runs without ASCII white space and are compared as they are. Rows without an id are ignored, and
+    rows with the same id are one document.
+    """
+    return _joined(_spans(docs, within=False)).select("doc_id", "first_word", "end_word", (F.col("end_word") - F.col("first_word")).alias("n_words"), "kept")
