@@ -60,6 +60,16 @@ def test_passages_around_a_frequent_phrase(spark):
     assert [r.doc_id for r in found if r.kept] == [0]
 
 
+def test_one_occurrence_of_each_passage_stays(spark):
+    rng = np.random.default_rng(6)
+    a, b, c, d, e, shared = (" ".join(f"é{x}" for x in rng.integers(0, 10**6, 60)) for _ in range(6))
+    texts = [a, f"{b}\n {shared}  {c}", f"{shared} {d}", f"{e} {shared}", f"{a} {e} {a}", None, ""]
+    left = repeated_passages.drop_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in left] == [a, texts[1], d, f"{e} ", "", None, ""]
+    many = repeated_passages.drop_repeats(documents(spark, [f"{shared} x{i}" for i in range(600)] + [f"{b} {b}"]).coalesce(1)).orderBy("doc_id").collect()
+    assert [r.text for r in many] == [f"{shared} x0", *(f"x{i}" for i in range(1, 600)), f"{b} "]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((30, 24))

@@ -10,8 +10,9 @@ First words that are very frequent would fill one task. Their suffixes are dealt
 and each task passes on only a few of the equal stretches it has seen.
 
 Every suffix carries the words around it as 16-bit hashes, just far enough to prove a passage of the least length.
-Longer passages hold several kept suffixes, whose spans are joined in the end. At a passage's border, about one
-span in 65,000 is a word too long because two different words share a hash.
+Longer passages hold several kept suffixes, whose spans are joined in the end. Among n suffixes that begin alike,
+about n spans in 65,000 are a word too long at a border because two different words share a hash. Suffixes with
+frequent first words are compared by 64-bit hashes instead.
 """
 
 from __future__ import annotations
@@ -74,27 +75,44 @@ def _around(codes: np.ndarray, rows: np.ndarray, at: np.ndarray, first: int, ste
     index = at[:, None] + first + step * np.arange(AROUND)
     inside = (index >= 0) & (index < len(codes))
     index = np.where(inside, index, 0)
-    return np.where(inside & (rows[index] == rows[at][:, None]), codes[index], 0).astype(">u2")
+    return np.where(inside & (rows[index] == rows[at][:, None]), codes[index], 0)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The kept suffixes of each slice of text: hash of the first words, document, first word, words before and after."""
+def _slices(
+    batches: Iterator[pa.RecordBatch], among: Callable[[np.ndarray], np.ndarray], code: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Kept suffixes of each slice of text: hash of the first words, document, first word, words before and after.
+
+    `among` chooses suffixes by the hashes of their first words; `code` gives what stands for a word around them.
+    """
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for part in text_slices(batch.column(1)):
             words = split_words(part)
             hashes = hash_words(part, words)
             at, keys = kept_suffixes(hashes, words.row)
-            codes = (hashes % np.uint64(65535)).astype(np.uint16) + np.uint16(1)
+            chosen = among(keys)
+            at, keys, codes = at[chosen], keys[chosen], code(hashes)
             place = at - np.searchsorted(words.row, words.row[at])
             before, after = _around(codes, words.row, at, -1, -1), _around(codes, words.row, at, ANCHOR_WORDS, 1)
             yield keys, ids[part.first_row + words.row[at]], place, before, after
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(65535)).astype(np.uint16) + np.uint16(1)
+
+
+def _long(hashes: np.ndarray) -> np.ndarray:
+    return hashes | np.uint64(1)
+
+
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for keys, *_ in _slices(batches):
-        found, counts = np.unique(keys, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found[counts > FREQUENT].view(np.int64))], ["key"])
+    def often(keys: np.ndarray) -> np.ndarray:
+        _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        return counts[which] > FREQUENT
+
+    for keys, *_ in _slices(batches, often, _short):
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(keys).view(np.int64))], ["key"])
 
 
 def _stretches(keys: np.ndarray, before: np.ndarray, after: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -160,12 +178,10 @@ def _suffixes(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
     def fixed(values: np.ndarray) -> pa.Array:
         kind = pa.binary(2 * AROUND)
-        return pa.Array.from_buffers(kind, len(values), [None, pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+        return pa.Array.from_buffers(kind, len(values), [None, pa.py_buffer(np.ascontiguousarray(values, ">u2"))]).cast(pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _slices(batches):
-            rare = ~np.isin(columns[0], frequent)
-            keys, doc, at, before, after = (c[rare] for c in columns)
+        for keys, doc, at, before, after in _slices(batches, lambda keys: ~np.isin(keys, frequent), _short):
             arrays = [pa.array(keys.view(np.int64)), pa.array(doc), pa.array(at.astype(np.int32)), fixed(before), fixed(after)]
             yield pa.RecordBatch.from_arrays(arrays, ["key", "doc_id", "at", "before", "after"])
 
@@ -181,12 +197,11 @@ def _frequent_stretches(frequent: np.ndarray, within: bool) -> Callable[[Iterato
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "doc_id", "first_word", "end_word"]
-        for columns in _slices(batches):
-            often = np.flatnonzero(np.isin(columns[0], frequent))
-            often = often[np.lexsort((columns[2][often], columns[1][often]))]
-            keys, doc, at, before, after = (c[often] for c in columns)
+        for columns in _slices(batches, lambda keys: np.isin(keys, frequent), _long):
+            order = np.lexsort((columns[2], columns[1]))
+            keys, doc, at, before, after = (c[order] for c in columns)
             settled = _Reach(len(keys))
-            for left, rows, codes in _stretches(keys, before.astype(np.uint64), after.astype(np.uint64)):
+            for left, rows, codes in _stretches(keys, before, after):
                 low, high = _ends(codes)
                 here, d = np.arange(len(rows)), doc[rows]
                 open_ = (here == high) | ((here == low) if within else (d == d[low]))
@@ -281,3 +296,33 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows with the same id are one document.
     """
     return _joined(_spans(docs, within=False)).select("doc_id", "first_word", "end_word", (F.col("end_word") - F.col("first_word")).alias("n_words"), "kept")
+
+
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """`docs` with one occurrence of each passage of at least `MIN_WORDS` words left in `text`.
+
+    The occurrence in the document with the smallest `doc_id` stays, and within a document the first one. The others
+    are cut out with the white space after them. Ids are unique; rows without one stay as they are.
+    """
+    later = _joined(_spans(docs, within=True).where("later"))
+    cuts = later.groupBy(F.col("doc_id").alias("__id")).agg(F.sort_array(F.collect_list(F.array("first_word", "end_word"))).alias("__cuts"))
+
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        left = []
+        for text, spans in zip(texts, cuts, strict=True):
+            if not spans.is_valid or not text.is_valid:
+                left.append(text.as_py())
+                continue
+            data = text.as_py().encode()
+            starts = [*split_words(next(text_slices(pa.array([text.as_py()], pa.string())))).start, len(data)]
+            parts, at = [], 0
+            for first, end in spans.as_py():
+                parts.append(data[at : starts[first]])
+                at = starts[min(end, len(starts) - 1)]
+            left.append(b"".join([*parts, data[at:]]).decode())
+        return pa.array(left, pa.string())
+
+    joined = docs.join(cuts, F.col("doc_id").cast("bigint") == F.col("__id"), "left")
+    text = F.when(F.col("__cuts").isNull(), F.col("text").cast("string")).otherwise(without(F.col("text").cast("string"), F.col("__cuts")))
+    return joined.withColumn("text", text).select(*docs.columns)
