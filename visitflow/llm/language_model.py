@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from visitflow.llm.words import hash_ngrams, hash_words, split_words, text_slices
 
 #: Words in the longest n-gram.
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 #: Characters of text in a group of documents; a longer document is a group of its own size.
 GROUP_CHARS = 10_000_000
