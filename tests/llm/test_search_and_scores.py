@@ -113,6 +113,14 @@ def test_language_model_scores(spark):
     assert language_model.score_documents(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_scores_use_word_order_beyond_pairs_by_default(spark):
+    # Every pair of words of the last two texts occurs elsewhere, but only the first one's triple does.
+    texts = ["a b c", "x b d", "a b c", "a b d"]
+    scored = {r.doc_id: r.log_score for r in language_model.score_documents(documents(spark, texts)).collect()}
+    pairs = {r.doc_id: r.log_score for r in language_model.score_documents(documents(spark, texts), order=2).collect()}
+    assert scored[2] - scored[3] > pairs[2] - pairs[3] + 0.5
+
+
 def test_token_totals_follow_signed_changes(spark, scratch):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANKS)
     table = os.path.join(scratch, "token-totals")

@@ -36,6 +36,8 @@ WINDOW = MIN_WORDS - ANCHOR_WORDS + 1
 AROUND = MIN_WORDS - ANCHOR_WORDS
 #: First words that begin more suffixes than this in one slice of text are frequent.
 FREQUENT = 256
+#: Suffixes with frequent first words that a task compares at once, before it passes any on.
+SUFFIXES_AT_ONCE = 100_000
 
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (2, AROUND), dtype=np.uint64) | np.uint64(1)
 _SUFFIXES = "key bigint, doc_id bigint, at int, before binary, after binary"
@@ -191,13 +193,24 @@ def _suffixes(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
 def _frequent_stretches(frequent: np.ndarray, within: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The stretches around frequent first words, by their hash.
 
-    Of equal stretches in a slice, the first document's and the last one go on to be compared with other slices'. For
+    Of equal stretches in a task, the first document's and the last one go on to be compared with other tasks'. For
     the others it is settled that an earlier place has them: their spans come with `end_word`.
     """
 
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        held, rows = [], 0
+        for columns in _slices(batches, lambda keys: np.isin(keys, frequent), _long):
+            held.append(columns)
+            rows += len(columns[0])
+            if rows >= SUFFIXES_AT_ONCE:
+                yield [np.concatenate(c) for c in zip(*held, strict=True)]
+                held, rows = [], 0
+        if rows:
+            yield [np.concatenate(c) for c in zip(*held, strict=True)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "doc_id", "first_word", "end_word"]
-        for columns in _slices(batches, lambda keys: np.isin(keys, frequent), _long):
+        for columns in gathered(batches):
             order = np.lexsort((columns[2], columns[1]))
             keys, doc, at, before, after = (c[order] for c in columns)
             settled = _Reach(len(keys))
@@ -254,7 +267,7 @@ def _compare(within: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _spans(docs: DataFrame, within: bool) -> DataFrame:
-    """Spans of at least `MIN_WORDS` words that occur again; once more, with `later`, those that an earlier place has.
+    """Spans of at least `MIN_WORDS` words that occur again, with `later` those that an earlier place has.
 
     Places are in order of `doc_id` and, if repeats `within` a document count, of words.
     """
@@ -270,10 +283,8 @@ def _spans(docs: DataFrame, within: bool) -> DataFrame:
         place = F.struct("doc_id", "first_word") if within else F.struct("doc_id")
         compared = stretches.where("end_word is null").withColumns({"low": F.min(place).over(equal), "high": F.max(place).over(equal)})
         compared = compared.where("low != high").withColumn("end_word", F.col("first_word") + MIN_WORDS).withColumn("later", place != F.col("low"))
-        for later in (False, True):
-            spans = spans.unionByName(settled.select("doc_id", "first_word", "end_word", F.lit(later).alias("later")))
-        spans = spans.unionByName(compared.select("doc_id", "first_word", "end_word", F.lit(False).alias("later")))
-        spans = spans.unionByName(compared.where("later").select("doc_id", "first_word", "end_word", "later"))
+        spans = spans.unionByName(settled.select("doc_id", "first_word", "end_word", F.lit(True).alias("later")))
+        spans = spans.unionByName(compared.select("doc_id", "first_word", "end_word", "later"))
     return spans.distinct()
 
 
