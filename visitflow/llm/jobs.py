@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.llm import (
+    byte_pairs,
     exact_copies,
+    fill_in_middle,
     language_model,
     mixing,
     near_copies,
@@ -19,13 +21,14 @@ from visitflow.llm import (
     sentencepiece_codec,
     site_text,
     token_counts,
+    whitening,
 )
 from visitflow.llm.storage import shared_folder
 from visitflow.sources.catalog import table_path
 
 #: The SentencePiece model in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
-#: The byte-pair ranks in the same folder by which tokens are counted.
+#: The byte-pair ranks in the same folder.
 RANKS = "byte_bpe_50k.tiktoken"
 
 
@@ -98,3 +101,31 @@ def token_totals(spark: SparkSession, tables: str, table: str | None = None, ran
     counts = token_counts.count_tokens(_table(spark, tables, "documents"), rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
     token_counts.commit(spark, table, "first load", token_counts.signed_changes(added=counts))
     return token_counts.totals(spark, table)
+
+
+def fill_in_middle_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How every document is rearranged to train filling in, with digests of the output and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, tables, "documents").select("doc_id", "text"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def whitened_vectors(spark: SparkSession, tables: str, components: int = 32) -> DataFrame:
+    """Every embedding, in 64ths from minus a million, along the leading components of all of them."""
+    vectors = _table(spark, tables, "embeddings").where(whitening.finite(F.col("embedding")))
+    # Beyond this size a double no longer tells whole numbers apart.
+    bound = float(1 << 53)
+    whole = F.transform("embedding", lambda c: F.floor(F.greatest(F.least(c.cast("double") * 64, F.lit(bound)), F.lit(-bound))) + 1_000_000)
+    vectors = whitening.squared_deviations(whitening.usable_vectors(vectors.select("vec_id", whole.alias("vector"))))
+    columns = "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    return whitening.whiten(vectors, components).select(*columns)
+
+
+def byte_pair_ids(spark: SparkSession, tables: str, rank_file: str | None = None) -> DataFrame:
+    """The number of byte-pair tokens of every document, with digests of their ids and of the bytes they decode to."""
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    coded = byte_pairs.encode_documents(_table(spark, tables, "documents").select("doc_id", "text"), rank_file)
+    ids = F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256)
+    coded = byte_pairs.decode_documents(coded.drop("text"), rank_file)
+    return coded.select("doc_id", "n_tokens", ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
