@@ -56,6 +56,8 @@ def test_documents(spark, rank_file, original):
     for row in coded:
         assert row.token_ids == original.encode_ordinary(row.text or "") and row.n_tokens == len(row.token_ids)
         assert bytes(row.decoded) == (row.text or "").encode()
+    at_once = byte_pairs.encode_documents(docs, rank_file, decoded=True).select("doc_id", "token_ids", "decoded").collect()
+    assert sorted(at_once, key=str) == sorted(((r.doc_id, r.token_ids, r.decoded) for r in coded), key=str)
     empty = byte_pairs.encode_documents(docs.limit(0), rank_file)
     assert byte_pairs.decode_documents(empty, rank_file).count() == 0
 

@@ -15,6 +15,7 @@ from functools import lru_cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,31 +25,28 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters of text, or tokens, handled at once; a longer text is handled alone.
 SLICE = 1 << 21
 #: Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 #: Rows that one query may make, roughly.
 ROWS_AT_ONCE = 1 << 22
 #: Bytes beyond which a word is encoded in parts.
 PART = 128
 
 CONTRACT = """
-with recursive parts(step, word, pos, id) as (
-    select 0, word, pos, id from letters
+with recursive parts(word, ids) as (
+    select word, list(id order by pos) from letters group by word
     union all
-    select step + 1, word, pos, case when pos = place then merged else id end
-    from (
-        with pairs as (
-            select step, word, pos, id, lead(id) over line as next, lag(pos) over line as before
-            from parts window line as (partition by word order by pos)
-        ), lowest as (
-            select word, min((merged::bigint << 32) + pos) as least
-            from pairs join merges on first = id and second = next group by word
+    select word, ids[:place - 1] || [merged] || ids[place + 2:]
+    from parts join (
+        select word, (min(merged_at) & 4294967295)::int as place, (min(merged_at) >> 32)::int as merged
+        from (
+            select word, (merged::bigint << 32) + pos as merged_at
+            from (select word, unnest(range(1, len(ids))) as pos, unnest(ids[:-2]) as first, unnest(ids[2:]) as second from parts)
+            join merges using (first, second)
         )
-        select pairs.*, (least >> 32)::int as merged, least & 4294967295 as place from pairs join lowest using (word)
-    )
-    where before is distinct from place
+        group by word
+    ) using (word)
 )
-select word, id from parts join (select word, max(step) as step from parts group by word) using (word, step)
-order by word, pos
+select word, unnest(ids) as id from (select word, arg_min(ids, len(ids)) as ids from parts group by word order by word)
 """
 
 JOIN_TOKENS = """
@@ -202,25 +200,32 @@ def _slices(sizes: Iterable[int]) -> Iterator[slice]:
         yield slice(first, last)
 
 
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: str, decoded: bool = False) -> DataFrame:
     """`docs` with `token_ids` and `n_tokens`, as the vocabulary in `rank_file` encodes each whole `text`.
 
-    Null and empty texts have no ids. There are no special tokens: their names in a text are ordinary text. The rank
-    file is read once, where this is called. Columns of `docs` with the results' names are replaced.
+    Null and empty texts have no ids. There are no special tokens: their names in a text are ordinary text. With
+    `decoded`, the ids are decoded at once, into the column of that name (see `decode_documents`). The rank file is
+    read once, where this is called. Columns of `docs` with the results' names are replaced.
     """
     with open(rank_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("token_ids array<int>, decoded binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = _byte_pairs(shared.value)
         for batch in batches:
-            texts = batch.fill_null("").to_pylist()
-            parts = [pairs.encode(texts[part]) for part in _slices(map(len, texts))]
-            yield pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))])
-
-    coded = docs.withColumn("token_ids", encode(F.col("text").cast("string")))
-    return coded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+            parts = [pa.array([], pa.struct({"token_ids": pa.list_(pa.int32()), "decoded": pa.binary()}))]
+            for part in _slices(pc.utf8_length(batch.fill_null("")).to_pylist()):
+                ids = pairs.encode(batch[part].fill_null("").to_pylist())
+                texts = pa.array(pairs.decode(ids) if decoded else [None] * len(ids), pa.binary())
+                parts.append(pa.StructArray.from_arrays([ids, texts], ["token_ids", "decoded"]))
+            yield pa.concat_arrays(parts)
+
+    coded = docs.withColumn("__coded", encode(F.col("text").cast("string")))
+    columns = {"token_ids": F.col("__coded.token_ids"), "n_tokens": F.size("__coded.token_ids").cast("bigint")}
+    if decoded:
+        columns["decoded"] = F.col("__coded.decoded")
+    return coded.withColumns(columns).drop("__coded")
 
 
 def decode_documents(docs: DataFrame, rank_file: str) -> DataFrame:

@@ -125,7 +125,6 @@ def whitened_vectors(spark: SparkSession, tables: str, components: int = 32) ->
 def byte_pair_ids(spark: SparkSession, tables: str, rank_file: str | None = None) -> DataFrame:
     """The number of byte-pair tokens of every document, with digests of their ids and of the bytes they decode to."""
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    coded = byte_pairs.encode_documents(_table(spark, tables, "documents").select("doc_id", "text"), rank_file)
+    coded = byte_pairs.encode_documents(_table(spark, tables, "documents").select("doc_id", "text"), rank_file, decoded=True)
     ids = F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256)
-    coded = byte_pairs.decode_documents(coded.drop("text"), rank_file)
     return coded.select("doc_id", "n_tokens", ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
