@@ -25,7 +25,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters of text, or tokens, handled at once; a longer text is handled alone.
 SLICE = 1 << 21
 #: Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 #: Rows that one query may make, roughly.
 ROWS_AT_ONCE = 1 << 22
 #: Bytes beyond which a word is encoded in parts.
@@ -50,7 +50,7 @@ select word, unnest(ids) as id from (select word, arg_min(ids, len(ids)) as ids
 """
 
 JOIN_TOKENS = """
-select text, string_agg(letters, '' order by pos) as letters from ids join vocabulary using (id) group by text
+select text, array_to_string(list(letters order by pos), '') as letters from ids join vocabulary using (id) group by text
 """
 
 
