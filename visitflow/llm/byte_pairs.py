@@ -25,7 +25,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters of text, or tokens, handled at once; a longer text is handled alone.
 SLICE = 1 << 21
 #: Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 #: Rows that one query may make, roughly.
 ROWS_AT_ONCE = 1 << 22
 #: Bytes beyond which a word is encoded in parts.
@@ -97,8 +97,9 @@ class BytePairs:
             pos = np.arange(len(word), dtype=np.int64) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             letters = pa.table({"word": word, "pos": pos, "id": self.byte_ids[np.frombuffer(b"".join(batch), np.uint8)]})
             rows = self._query(CONTRACT, letters=letters).fetchnumpy()
-            found += np.split(np.asarray(rows["id"], np.int32), np.searchsorted(rows["word"], np.arange(1, len(batch))))
-        return found[: len(words)]
+            ids, ends = np.asarray(rows["id"], np.int32), np.searchsorted(rows["word"], np.arange(len(batch) + 1)).tolist()
+            found += [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        return found
 
     def _contract_once(self, words: list[bytes]) -> list[np.ndarray]:
         """Like `_contract`, for words of which many are equal."""
