@@ -22,10 +22,14 @@ from visitflow.operators import categories as cat
 from visitflow.operators import distribution as dist
 from visitflow.operators import flows
 from visitflow.operators import funnel
+from visitflow.operators import products
 from visitflow.operators import sampling as smp
 from visitflow.operators import sessions as ses
+from visitflow.operators import visits
+from visitflow.schemas import REPORT_WRITES
 from visitflow.sources import actions as act
 from visitflow.sources import catalog
+from visitflow.sources import results
 from visitflow.sources import tasks as tsk
 from visitflow.sources.tasks import TaskParams
 
@@ -65,7 +69,12 @@ def _details(spark: SparkSession, tables: str, params: TaskParams) -> tuple[Data
 
 def pending_task_id(spark: SparkSession, tables: str, task_type: str | None = None) -> int:
     """The lowest id among tasks still in status 'created' (optionally of one type)."""
-    tasks = catalog.tasks(spark, tables).where(F.col("task_status") == "created")
+    return pending_task(catalog.tasks(spark, tables), task_type)
+
+
+def pending_task(tasks: DataFrame, task_type: str | None = None) -> int:
+    """Like `pending_task_id`, for any frame of tasks."""
+    tasks = tasks.where(F.col("task_status") == "created")
     if task_type is not None:
         tasks = tasks.where(F.col("task_type") == task_type)
     row = tasks.agg(F.min("task_id").alias("id")).collect()[0]
@@ -384,3 +393,32 @@ def hourly_page_views(spark: SparkSession, tables: str, start=None, end=None) ->
 def purchase_funnel(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
     """Per category, how many sessions went from a click to an order and on to a payment."""
     return funnel.purchase_funnel(_ranged(spark, tables, start, end))
+
+
+# ---------------------------------------------------------------- users and products
+
+
+def inactivity_visits(spark: SparkSession, tables: str, gap: int = 1800) -> DataFrame:
+    """Visits told apart by gaps between a user's actions, for logs without reliable session ids."""
+    return visits.inactivity_visits(catalog.raw_actions(spark, tables), gap)
+
+
+def user_retention(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """How many of the users first active in a week come back in each later one."""
+    return visits.user_retention(_ranged(spark, tables, start, end))
+
+
+def products_ordered_together(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Pairs of products that the same sessions order, for bundles and recommendations."""
+    return products.products_ordered_together(_ranged(spark, tables, start, end))
+
+
+def top_products_by_city(spark: SparkSession, tables: str, start=None, end=None, n: int = 10) -> DataFrame:
+    """The products that each city's users click most, to plan regional offers."""
+    return products.top_products_by_city(_ranged(spark, tables, start, end), catalog.users(spark, tables), n)
+
+
+def task_report_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Which result tables hold rows for each task and when they were last replaced."""
+    writes = spark.read.schema(REPORT_WRITES).parquet(catalog.table_path(tables, results.WRITES_TABLE))
+    return results.report_status(catalog.tasks(spark, tables), writes)

@@ -3,11 +3,16 @@
 `session_report` runs one session task: it keeps the cohort and its category
 counts per session while five results are derived from them, reads full actions
 only for the chosen sessions, and replaces the task's rows in five tables. `page_flow_report` runs one page-flow
-task as a single lazy plan and replaces the task's one conversion row.
+task as a single lazy plan and replaces the task's one conversion row. `database_report` runs either kind of task
+against a relational database.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +23,7 @@ from visitflow.operators import flows
 from visitflow.operators import sampling as smp
 from visitflow.operators import sessions as ses
 from visitflow.plans import jobs
+from visitflow.sources import actions as act
 from visitflow.sources import catalog
 from visitflow.sources import jdbc as jdbc_io
 from visitflow.sources import results as res
@@ -25,7 +31,6 @@ from visitflow.sources import tasks as tsk
 from visitflow.sources.tasks import TaskParams
 
 
-
 def _task(task_id: int):
     return F.lit(int(task_id)).cast("bigint").alias("task_id")
 
@@ -158,13 +163,14 @@ def sink_conversion(
 def jdbc_append(
     spark: SparkSession,
     tables: str,
-    url: str = jdbc_io.LOCAL_DERBY_URL,
+    url: str | None = None,
     table: str = "top10_category",
     batch_size: int = 1000,
     rows: DataFrame | None = None,
     task_id: int = 0,
 ) -> DataFrame:
     """Append rows (by default one task's top categories) to a database table and read the table back."""
+    url = url or jdbc_io.default_url(spark)
     if rows is None:
         rows = top_category_rows(jobs.top_categories(spark, tables, TaskParams()), task_id)
     jdbc_io.jdbc_append(rows, url, table, batch_size)
@@ -174,28 +180,21 @@ def jdbc_append(
 # ---------------------------------------------------------------- reports
 
 
-def session_report(
-    spark: SparkSession,
-    tables: str,
-    task_id: int | None = None,
+@contextmanager
+def session_results(
+    ranged: DataFrame,
+    users: DataFrame,
+    params: TaskParams,
+    task_id: int,
     sample_size: int = 100,
     top_categories: int = 10,
     top_sessions: int = 10,
     seed: int = 42,
-    warehouse: str | None = None,
-) -> DataFrame:
-    """Run one session task and replace its rows in the five session tables.
+) -> Iterator[dict[str, DataFrame]]:
+    """The rows of a session task's five result tables, from the typed actions of its date range.
 
-    With no id, the oldest pending session task runs. Returns one row per table:
-    its name and the number of rows it now holds for the task.
+    What they share is kept while the context is open.
     """
-    if task_id is None:
-        task_id = jobs.pending_task_id(spark, tables, "session")
-    params = tsk.load_task(catalog.tasks(spark, tables), task_id, "session")
-    root = res.results_root(spark, warehouse)
-
-    ranged = jobs.actions_by_date(spark, tables, params.start_date, params.end_date)
-    users = catalog.users(spark, tables)
     cohort = ses.session_cohort(ses.sessions_with_users(ses.session_summary(ranged), users), params)
     cohort = cohort.persist(StorageLevel.MEMORY_AND_DISK)
     counts = cat.session_category_counts(ses.cohort_actions(ranged, cohort)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -210,31 +209,56 @@ def session_report(
             smp.sample_details(ranged, sample, sample_size),
             cat.top_session_details(ranged, winners, top_categories * top_sessions),
         )
-        outputs = [
-            (res.SESSION_STATS_TABLE, stats_rows(distribution, task_id)),
-            (res.SESSION_SAMPLE_TABLE, sample_rows(sample, task_id)),
-            (res.SESSION_DETAIL_TABLE, detail_rows(detail, task_id)),
-            (res.TOP_CATEGORIES_TABLE, top_category_rows(top, task_id)),
-            (res.TOP_SESSIONS_TABLE, top_session_rows(winners, task_id)),
-        ]
-        written = None
-        for table, rows in outputs:
-            body = rows.drop("task_id")
-            res.write_task_rows(body, root, table, task_id)
-            n = res.read_task_rows(spark, root, table, task_id, body.schema).agg(
-                F.lit(table).alias("output"), F.count(F.lit(1)).cast("bigint").alias("row_count")
-            )
-            written = n if written is None else written.unionByName(n)
-        return written
+        yield {
+            res.SESSION_STATS_TABLE: stats_rows(distribution, task_id),
+            res.SESSION_SAMPLE_TABLE: sample_rows(sample, task_id),
+            res.SESSION_DETAIL_TABLE: detail_rows(detail, task_id),
+            res.TOP_CATEGORIES_TABLE: top_category_rows(top, task_id),
+            res.TOP_SESSIONS_TABLE: top_session_rows(winners, task_id),
+        }
     finally:
         counts.unpersist()
         cohort.unpersist()
 
 
+def conversion_results(ranged: DataFrame, params: TaskParams, task_id: int) -> dict[str, DataFrame]:
+    """The row of a page-flow task's result table, from the typed actions of its date range."""
+    flow = list(params.page_flow)
+    conversion = flows.page_conversion(flows.page_split_views(ranged, flow), flows.start_page_views(ranged, flow))
+    return {res.CONVERSION_TABLE: conversion_row(flows.conversion_summary(conversion), task_id)}
+
+
+def session_report(
+    spark: SparkSession,
+    tables: str,
+    task_id: int | None = None,
+    sample_size: int = 100,
+    top_categories: int = 10,
+    top_sessions: int = 10,
+    seed: int = 42,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Run one session task and replace its rows in the five session tables.
+
+    With no id, the oldest pending session task runs. Returns one row per table:
+    its name and the number of rows it now holds for the task. Each replacement is
+    logged (see `results.replace_and_log`).
+    """
+    if task_id is None:
+        task_id = jobs.pending_task_id(spark, tables, "session")
+    params = tsk.load_task(catalog.tasks(spark, tables), task_id, "session")
+    root = res.results_root(spark, warehouse)
+    ranged = jobs.actions_by_date(spark, tables, params.start_date, params.end_date)
+    sizes = (sample_size, top_categories, top_sessions, seed)
+    with session_results(ranged, catalog.users(spark, tables), params, task_id, *sizes) as results:
+        counts = [(table, res.replace_and_log(rows, root, table, task_id)) for table, rows in results.items()]
+    return spark.createDataFrame(counts, "output string, row_count bigint")
+
+
 def page_flow_report(
     spark: SparkSession, tables: str, task_id: int | None = None, warehouse: str | None = None
 ) -> DataFrame:
-    """Run one page-flow task and replace its conversion row; returns that row as stored.
+    """Run one page-flow task and replace its conversion row, logging it; returns that row as stored.
 
     Only the task's date range applies: no user join and no cohort filter.
     """
@@ -242,7 +266,47 @@ def page_flow_report(
         task_id = jobs.pending_task_id(spark, tables, "page")
     params = tsk.load_task(catalog.tasks(spark, tables), task_id, "page")
     ranged = jobs.actions_by_date(spark, tables, params.start_date, params.end_date)
-    flow = list(params.page_flow)
-    conversion = flows.page_conversion(flows.page_split_views(ranged, flow), flows.start_page_views(ranged, flow))
-    rows = conversion_row(flows.conversion_summary(conversion), task_id)
-    return res.write_and_read(rows, res.results_root(spark, warehouse), res.CONVERSION_TABLE, task_id)
+    root = res.results_root(spark, warehouse)
+    ((table, rows),) = conversion_results(ranged, params, task_id).items()
+    res.replace_and_log(rows, root, table, task_id)
+    return res.read_task_rows(spark, root, table, task_id, rows.drop("task_id").schema)
+
+
+def database_report(
+    spark: SparkSession,
+    users: DataFrame,
+    actions_table: str,
+    url: str,
+    task_id: int | None = None,
+    sample_size: int = 100,
+    top_categories: int = 10,
+    top_sessions: int = 10,
+    seed: int = 42,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run one task of either type from and to a relational database.
+
+    The task is read from the database's `task_info`; with no id, its oldest pending session task runs. The actions
+    come from the catalog table `actions_table`, as `ingest.register_actions` makes it. The task's rows in its result
+    tables are replaced in one transaction. Returns `task_id`, `output` (a table) and `row_count`, its rows read back.
+    """
+    tasks = jdbc_io.jdbc_read(spark, url, catalog.TASKS_TABLE, properties)
+    if task_id is None:
+        task_id = jobs.pending_task(tasks, "session")
+    kind = tsk.task_lookup(tasks, task_id).first()["task_type"]
+    params = tsk.load_task(tasks, task_id, "page" if kind == "page" else "session")
+    ranged = act.typed_in_range(spark.table(actions_table), params.start_date, params.end_date)
+    with ExitStack() as stack:
+        if kind == "page":
+            results = conversion_results(ranged, params, task_id)
+        else:
+            sizes = (sample_size, top_categories, top_sessions, seed)
+            results = stack.enter_context(session_results(ranged, users, params, task_id, *sizes))
+        jdbc_io.replace_task_rows(results, url, task_id, properties=properties)
+    counts = [
+        jdbc_io.jdbc_read(spark, url, table, properties)
+        .where(F.col("task_id") == F.lit(task_id))
+        .agg(F.lit(task_id).cast("bigint").alias("task_id"), F.lit(table).alias("output"), F.count(F.lit(1)).alias("row_count"))
+        for table in results
+    ]
+    return reduce(DataFrame.unionByName, counts)

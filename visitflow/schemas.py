@@ -72,6 +72,18 @@ TASKS = T.StructType(
     ]
 )
 
+# One row per attempt to replace a task's rows in a result table.
+REPORT_WRITES = T.StructType(
+    [
+        T.StructField("write_id", T.LongType()),
+        T.StructField("task_id", T.LongType()),
+        T.StructField("output", T.StringType()),
+        T.StructField("started_at", T.TimestampNTZType()),
+        T.StructField("replaced_at", T.TimestampNTZType()),
+        T.StructField("row_count", T.LongType()),
+    ]
+)
+
 SESSION_COLUMNS = [
     "session_id",
     "user_id",

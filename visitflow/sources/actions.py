@@ -94,8 +94,12 @@ def raw_in_range(raw: DataFrame, start=None, end=None) -> DataFrame:
 
 def actions_by_date(raw: DataFrame, start=None, end=None) -> DataFrame:
     """Valid actions whose log date lies in the inclusive range; None leaves a side open."""
+    return typed_in_range(normalize_actions(raw_in_range(raw, start, end)), start, end)
+
+
+def typed_in_range(typed: DataFrame, start=None, end=None) -> DataFrame:
+    """Typed actions whose log date lies in the inclusive range; on an ingested table only those dates are read."""
     start, end = _as_date(start), _as_date(end)
-    typed = normalize_actions(raw_in_range(raw, start, end))
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col("date") >= F.lit(start))

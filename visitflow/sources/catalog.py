@@ -14,6 +14,12 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as catalogs record it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def raw_actions(spark: SparkSession, tables: str) -> DataFrame:
     from visitflow.sources.actions import read_raw_actions
 

@@ -10,18 +10,25 @@ would instead leave stale rows behind when the new result has no rows.)
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitflow.schemas import REPORT_WRITES
+
 SESSION_STATS_TABLE = "session_aggr_stat"
 SESSION_SAMPLE_TABLE = "session_random_extract"
 SESSION_DETAIL_TABLE = "session_detail"
 TOP_CATEGORIES_TABLE = "top10_category"
 TOP_SESSIONS_TABLE = "top10_session"
 CONVERSION_TABLE = "page_split_conversion_rate"
+RESULT_TABLES = [SESSION_STATS_TABLE, SESSION_SAMPLE_TABLE, SESSION_DETAIL_TABLE, TOP_CATEGORIES_TABLE, TOP_SESSIONS_TABLE, CONVERSION_TABLE]
+#: The log of attempts to replace a task's rows in these tables; times are in UTC.
+WRITES_TABLE = "report_write"
 
 
 def results_root(spark: SparkSession, warehouse: str | None = None) -> str:
@@ -55,6 +62,28 @@ def write_task_rows(df: DataFrame, root: str, table: str, task_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{table}/task_id={int(task_id)}")
 
 
+def replace_and_log(df: DataFrame, root: str, table: str, task_id: int) -> int:
+    """Replace the task's rows of `table` (`df` has task_id first), log the attempt and return the rows now there.
+
+    The log is the Parquet table `report_write` beside the result tables: one row per attempt, whose `replaced_at` and
+    `row_count` are null if it failed.
+    """
+    spark, body = df.sparkSession, df.drop("task_id")
+    started, replaced, count = _now(), None, None
+    try:
+        write_task_rows(body, root, table, task_id)
+        replaced = _now()
+        count = read_task_rows(spark, root, table, task_id, body.schema).count()
+        return count
+    finally:
+        attempt = (uuid4().int >> 65, int(task_id), table, started, replaced, count)
+        spark.createDataFrame([attempt], REPORT_WRITES).coalesce(1).write.mode("append").parquet(f"{root}/{WRITES_TABLE}")
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
 def read_task_rows(spark: SparkSession, root: str, table: str, task_id: int, schema: T.StructType) -> DataFrame:
     """Task `task_id`'s rows of `table`, task_id first, in the table's column order."""
     full = T.StructType(list(schema.fields) + [T.StructField("task_id", T.LongType())])
@@ -67,3 +96,23 @@ def write_and_read(df: DataFrame, root: str, table: str, task_id: int) -> DataFr
     body = df.drop("task_id")
     write_task_rows(body, root, table, task_id)
     return read_task_rows(df.sparkSession, root, table, task_id, body.schema)
+
+
+def report_status(tasks: DataFrame, writes: DataFrame) -> DataFrame:
+    """For every task and result table: whether it holds rows, how many, and when they were last replaced.
+
+    `writes` is the log of `replace_and_log`. Attempts that never replaced anything left the earlier rows in place. Of
+    several at one moment the one with the greatest `write_id` counts.
+    """
+    done = writes.where(F.col("replaced_at").isNotNull() & F.col("output").isin(RESULT_TABLES))
+    latest = done.groupBy("task_id", "output").agg(F.max(F.struct("replaced_at", "write_id", "row_count")).alias("write"))
+    outputs = F.explode(F.array(*map(F.lit, RESULT_TABLES))).alias("output")
+    status = tasks.select("task_id", outputs).join(latest, ["task_id", "output"], "left")
+    count = F.when(F.col("write").isNull(), F.lit(0)).otherwise(F.col("write.row_count")).cast("bigint")
+    return status.select(
+        "task_id",
+        "output",
+        F.coalesce(count > 0, F.lit(False)).alias("has_rows"),
+        count.alias("row_count"),
+        F.col("write.replaced_at").alias("last_replaced"),
+    )
