@@ -4,7 +4,7 @@ A word's score after the words before it is the share of that context's occurren
 the n-gram never occurs, the context is shortened by a word and the score multiplied by a constant.
 
 The corpus is dealt into groups of documents of bounded size. Each group asks for the counts of its distinct
-n-grams; the requests are partitioned by n-gram hash, where all groups' counts of an n-gram meet and are summed,
+n-grams; the requests are partitioned by ranges of n-gram hashes, where all groups' counts of an n-gram meet and are summed,
 and the totals go back to the groups that asked. There each n-gram of each document is joined to its total and the
 scores are summed by document. However common an n-gram is, a group asks for it once.
 
@@ -27,7 +27,7 @@ from visitflow.llm.words import hash_ngrams, hash_words, split_words, text_slice
 ORDER = 3
 BACKOFF = 0.4
 #: Characters of text in a group of documents; a longer document is a group of its own size.
-GROUP_CHARS = 10_000_000
+GROUP_CHARS = 12_000_000
 
 
 def text_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -59,18 +59,25 @@ def _unpacked(data: pa.Scalar) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(data.as_py()), np.uint8).reshape(8, -1).T).view("<u8")[:, 0]
 
 
+def _told_apart(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, how often each occurs, and for every key its place among them."""
+    order = np.argsort(keys)
+    inorder = keys[order]
+    first = np.flatnonzero(np.r_[True, inorder[1:] != inorder[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    counts = np.diff(np.r_[first, len(keys)])
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.repeat(np.arange(len(first)), counts)
+    return inorder[first], counts, place
+
+
 def _own_counts(rows: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """How often each n-gram occurs in its own row."""
-    order = np.lexsort((grams, rows))
-    r, g = rows[order], grams[order]
-    first = np.flatnonzero(np.r_[True, (r[1:] != r[:-1]) | (g[1:] != g[:-1])]) if len(r) else np.zeros(0, np.int64)
-    counts = np.empty(len(r), np.int64)
-    counts[order] = np.repeat(np.diff(np.r_[first, len(r)]), np.diff(np.r_[first, len(r)]))
-    return counts
+    """How often each n-gram, given by a number below 2^32, occurs in its own row."""
+    _, counts, place = _told_apart((rows.astype(np.int64) << 32) | grams)
+    return counts[place]
 
 
 def backoff_scores(rows: np.ndarray, places: np.ndarray, grams: list[np.ndarray], totals: list[np.ndarray], corpus_words: int, documents: int) -> np.ndarray:
-    """Sum of the log scores of each row's words; `totals` has the corpus count of every n-gram in `grams`.
+    """Sum of the log scores of each row's words; `totals` has the corpus count of every n-gram in `grams`, which are numbered.
 
     A word that occurs nowhere else counts as one occurrence in the rest of the corpus.
     """
@@ -89,36 +96,37 @@ def score_documents(docs: DataFrame, order: int = ORDER, group_chars: int = GROU
     """How well the rest of the corpus predicts each document.
 
     Columns: `doc_id`; `n_words`; `log_score`, the sum of the natural logarithms of its words' scores; `score`, their
-    mean, null for a text without words. Words are runs without ASCII white space. Other columns are ignored.
+    mean, null for a text without words. Words are runs without ASCII white space. A null text counts as empty. Rows
+    with a null or repeated id are scored each by itself. Other columns are ignored.
     """
     chars = docs.agg(F.sum(F.length(F.col("text").cast("string")))).first()[0] or 0
     groups = ceil((chars + 1) / group_chars)
     part = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(groups)).cast("int")
     dealt = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), part.alias("part"))
 
-    def distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct n-grams by partition and hash, their counts, and where each partition begins."""
-        _, _, grams = text_ngrams(texts, order)
-        found = np.concatenate(grams)
-        found, counts = np.unique(found[found != 0], return_counts=True)
-        share = found % np.uint64(groups)
-        by_share = np.argsort(share, kind="stable")
-        return found[by_share], counts[by_share], np.searchsorted(share[by_share], np.arange(groups + 1))
+    def told_apart(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct n-grams by hash, their counts, every n-gram's place among them, and where each share begins.
+
+        A share is a range of hashes, so the steps between its hashes are small.
+        """
+        found, counts, place = _told_apart(np.concatenate(grams))
+        counts[found == 0] = 0
+        share = ((found >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
+        return found, counts, place, np.searchsorted(share, np.arange(groups + 1, dtype=np.uint64))
 
     def request(group: pa.Table) -> pa.Table:
-        texts = group["text"].combine_chunks()
-        found, counts, bounds = distinct(texts)
+        rows, _, grams = text_ngrams(group["text"].combine_chunks(), order)
+        found, counts, _, bounds = told_apart(grams)
         # The first share has a row from every group, which also brings the group's number of words.
         shares = np.flatnonzero((np.diff(bounds) > 0) | (np.arange(groups) == 0))
         spans = [slice(bounds[i], bounds[i + 1]) for i in shares]
-        words = sum(len(split_words(s).row) for s in text_slices(texts))
         return pa.table(
             {
                 "part": np.full(len(shares), group["part"][0].as_py(), np.int32),
                 "share": shares.astype(np.int32),
                 "hashes": pa.array([_packed(np.diff(found[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
                 "counts": pa.array([_packed(counts[s]) for s in spans], pa.binary()),
-                "words": np.where(shares == 0, words, 0),
+                "words": np.where(shares == 0, len(rows), 0),
             }
         )
 
@@ -135,12 +143,10 @@ def score_documents(docs: DataFrame, order: int = ORDER, group_chars: int = GROU
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
         texts = group["text"].combine_chunks()
         rows, places, grams = text_ngrams(texts, order)
-        known = distinct(texts)[0]
+        place = np.split(told_apart(grams)[2], order)
         answers = answers.sort_by("share")
-        by_hash = np.argsort(known)
-        known, found = known[by_hash], np.concatenate([_unpacked(x) for x in answers["totals"]]).astype(np.int64)[by_hash]
-        totals = [np.where(g != 0, found[np.minimum(np.searchsorted(known, g), len(known) - 1)], 0) if len(known) else g.view(np.int64) for g in grams]
-        sums = backoff_scores(rows, places, grams, totals, int(answers["words"].to_numpy().sum()), len(texts))
+        found = np.concatenate([_unpacked(x) for x in answers["totals"]]).astype(np.int64)
+        sums = backoff_scores(rows, places, place, [found[p] for p in place], int(answers["words"].to_numpy().sum()), len(texts))
         return pa.table({"doc_id": group["doc_id"], "n_words": np.bincount(rows, minlength=len(texts)), "log_score": sums})
 
     requests = dealt.groupBy("part").applyInArrow(request, "part int, share int, hashes binary, counts binary, words bigint")
