@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from visitflow.llm import jobs, language_model, nearest_vectors, repeated_passages, site_text, token_counts
+from visitflow.llm import byte_pairs, jobs, language_model, nearest_vectors, repeated_passages, site_text, token_counts
 
 TEXTS = "doc_id bigint, text string, key string, source string, lang string"
 
@@ -139,6 +139,25 @@ def test_token_totals_follow_signed_changes(spark, scratch):
     assert sums() == []
 
 
+def test_token_counts_of_long_blanks_and_of_two_tokenizer_versions(spark, scratch):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANKS)
+    docs = documents(spark, [" " * 2_000_000, "a" + " " * 30_000 + "b", "a b"])
+    counts = [r.tokens for r in token_counts.count_tokens(docs, ranks).orderBy("doc_id").collect()]
+    ids = byte_pairs.encode_documents(docs, ranks).orderBy("doc_id").collect()
+    assert counts == [r.n_tokens for r in ids] and counts[2] == 2
+
+    # A version of the file without its last token.
+    with open(ranks, "rb") as file:
+        lines = file.readlines()
+    older = os.path.join(scratch, jobs.RANKS)
+    with open(older, "wb") as file:
+        file.writelines(lines[:-1])
+    table = os.path.join(scratch, "two-versions")
+    for name, path in (("old", older), ("new", ranks)):
+        token_counts.commit(spark, table, name, token_counts.signed_changes(added=token_counts.count_tokens(docs, path)))
+    assert [r.documents for r in token_counts.totals(spark, table).collect()] == [3, 3]
+
+
 def page(body):
     return f"<html><head><title>T</title></head><body>{body}</body></html>"
 

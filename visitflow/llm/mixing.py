@@ -1,95 +1,72 @@
 """Mixing sources to target weights with proportionate fair scheduling.
 
-Every source's documents are cut into blocks of equal size, and time runs in slots of one block each. Block `k`
-(from 1) of a source with weight `w` is released at slot `floor((k - 1) / w)` and due by slot `ceil(k / w)`. Each
-slot goes to the released block that is due first. No source is then ever a whole block ahead of or behind its
-share.
-
-Weights are rounded to multiples of `1 / slots`, so all release times and deadlines repeat after `slots` slots.
-Only one such period is scheduled; a block's slot follows from its place in the period by arithmetic, so the
-work left to Spark is the same small lookup for every document.
-
-All documents are used exactly once. When a source runs out, the others go on with their weights scaled up.
+Every source's documents are cut into blocks of equal size, and time runs in slots of one block each. Think of all
+sources being read side by side, each at the rate of its weight; when one runs out, the others speed up in
+proportion. Block `k` of a source is released in the slot in which its reading begins there, and due by the end of
+the slot in which it ends. Each slot goes to the released block that is due first. No source is then ever a whole
+block ahead of or behind its share, from the first slot to the last.
+
+The schedule is made of whole blocks only. Their number is bounded, since blocks grow with a very large corpus, so
+one process makes the schedule whatever the size, and each document looks its block up. All documents are used
+exactly once.
 """
 
 from __future__ import annotations
 
 import heapq
-from math import ceil, floor
-from typing import NamedTuple
+from fractions import Fraction
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.llm.storage import saved
 
-#: Characters in a block.
+#: Characters in a block, unless that makes more than `MOST_BLOCKS`.
 BLOCK_CHARS = 100_000
-#: Slots after which the schedule repeats, for each source: weights are exact to a hundredth of an even share.
-SLOTS_PER_SOURCE = 100
+MOST_BLOCKS = 1_000_000
 #: Pieces into which each source is cut to number its characters; a hot source is spread over as many tasks.
 LANES = 1024
 
 
-class Phase(NamedTuple):
-    """The slots of one source's blocks from `first_block` on, until its next phase."""
-
-    source: str
-    first_block: int
-    first_slot: int
-    period: int
-    places: list[int]
-
-
-def quotas(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """Slots of each source in a period of `slots`: its share, rounded by largest remainder, and at least one."""
-    total = sum(weights.values())
-    spare = slots - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    whole = {s: floor(x) for s, x in exact.items()}
-    rest = sorted(weights, key=lambda s: (whole[s] - exact[s], s))[: spare - sum(whole.values())]
-    return {s: 1 + n + (s in rest) for s, n in whole.items()}
-
-
-def one_period(counts: dict[str, int]) -> list[str]:
-    """The source that gets each slot of a period in which source `s` has `counts[s]` blocks."""
-    slots = sum(counts.values())
-    release: dict[int, list[tuple[int, str]]] = {}
-    for source, n in counts.items():
-        for k in range(n):
-            release.setdefault(k * slots // n, []).append((-(-(k + 1) * slots // n), source))
-    waiting: list[tuple[int, str]] = []
-    order = []
-    for slot in range(slots):
-        for block in release.get(slot, []):
-            heapq.heappush(waiting, block)
-        order.append(heapq.heappop(waiting)[1])
-    return order
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[str, int, int]]:
+    """Source, block (from 0) and slot of all `blocks` of every source.
 
-
-def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[Phase]:
-    """Slots for all `blocks` of every source, in phases during which the same sources have blocks left.
-
-    Sources without a positive weight follow when all others have run out.
+    Sources without a positive weight follow when all others have run out, in proportion to their sizes.
     """
-    left = {s: n for s, n in sorted(blocks.items()) if n > 0}
-    done, phases, start = dict.fromkeys(left, 0), [], 0
-    # Each turn uses up a source, so there are at most as many turns as sources.
-    while left:
-        live = {s: weights[s] for s in left if weights.get(s, 0) > 0} or dict(left)
-        counts = quotas(live, SLOTS_PER_SOURCE * len(live))
-        order = one_period(counts)
-        periods = min(ceil(left[s] / n) for s, n in counts.items())
-        places: dict[str, list[int]] = {s: [] for s in live}
-        for slot, source in enumerate(order):
-            places[source].append(slot)
-        for source, n in counts.items():
-            phases.append(Phase(source, done[source], start, len(order), places[source]))
-            done[source] += n * periods
-            left[source] -= n * periods
-        left = {s: n for s, n in left.items() if n > 0}
-        start += len(order) * periods
-    return phases
+    live = {s: float(weights[s]) for s, n in sorted(blocks.items()) if n > 0 and weights.get(s, 0) > 0}
+    placed = _fair(blocks, live)
+    others = {s: float(n) for s, n in sorted(blocks.items()) if n > 0 and s not in live}
+    return placed + [(source, block, len(placed) + slot) for source, block, slot in _fair(blocks, others)]
+
+
+def _fair(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[str, int, int]]:
+    # Time is measured by what a source of weight one has been read: block k of weight w is read from (k - 1) / w to k / w.
+    ends = sorted((blocks[s] / w, s) for s, w in weights.items())[::-1]
+    waiting = [(0.0, s, 0) for s in weights]
+    heapq.heapify(waiting)
+    ready: list[tuple[float, str, int]] = []
+    placed: list[tuple[str, int, int]] = []
+    exact = sum(map(Fraction, weights.values()), Fraction(0))
+    time, rate = 0.0, float(exact)
+    for slot in range(sum(blocks[s] for s in weights)):
+        room = 1.0
+        while ends and (ends[-1][0] - time) * rate <= room:
+            room = max(0.0, room - (ends[-1][0] - time) * rate)
+            time, gone = ends.pop()
+            exact -= Fraction(weights[gone])
+            rate = float(exact)
+        time += room / rate if ends else 0.0
+        # A release by a rounding error before the slot's end belongs to the next one.
+        while waiting and (waiting[0][0] < time * (1 - 1e-13) or not ready):
+            _, source, block = heapq.heappop(waiting)
+            heapq.heappush(ready, ((block + 1) / weights[source], source, block))
+        _, source, block = heapq.heappop(ready)
+        placed.append((source, block, slot))
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, ((block + 1) / weights[source], source, block + 1))
+    return placed
 
 
 def smoothed_weights(sizes: dict[str, int], power: float = 0.5) -> dict[str, float]:
@@ -101,14 +78,8 @@ def _source() -> Column:
     return F.coalesce(F.col("source").cast("string"), F.lit(""))
 
 
-def schedule_documents(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """`docs` with the place of each row in the mixture: `mix_block` within its source, `mix_slot` overall.
-
-    `weights` gives the target share of each source; by default shares follow the square root of source sizes.
-    Rows in order of `mix_slot` form the mixture. Within a source, documents are shuffled by a hash of their id.
-    A document belongs to the block in which it begins; null and empty texts take no room. A null `source` is a
-    source of its own, the same as the empty one. There is one small row per source on the driver.
-    """
+def _placed(docs: DataFrame, weights: dict[str, float] | None, block_chars: int) -> DataFrame:
+    """`docs` with `__block` and `__slot`."""
     rows = docs.withColumns(
         {
             "__source": _source(),
@@ -118,37 +89,38 @@ def schedule_documents(docs: DataFrame, weights: dict[str, float] | None = None,
     )
     lanes = saved(rows.groupBy("__source", "__lane").agg(F.sum("__chars").alias("__lane_chars")))
     sizes = {s: n for s, n in lanes.groupBy("__source").agg(F.sum("__lane_chars")).collect()}
+    block_chars = max(block_chars, ceil(sum(sizes.values()) / MOST_BLOCKS))
     blocks = {s: n // block_chars + 1 for s, n in sizes.items()}
-    phases = docs.sparkSession.createDataFrame(
-        schedule(blocks, smoothed_weights(sizes) if weights is None else weights),
-        "__source string, first_block bigint, first_slot bigint, period bigint, places array<int>",
-    )
-    firsts = phases.groupBy("__source").agg(F.sort_array(F.collect_list("first_block")).alias("__firsts"))
-    phases = phases.select("__source", F.col("first_block").alias("__first"), F.struct("first_block", "first_slot", "period", "places").alias("__phase"))
+    placed = schedule(blocks, smoothed_weights(sizes) if weights is None else weights)
+    names, kinds = ["__source", "__block", "__slot"], [pa.string(), pa.int64(), pa.int64()]
+    columns = zip(*placed, strict=True) if placed else [[]] * 3
+    slots = docs.sparkSession.createDataFrame(pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names))
     # A source has at most `LANES` rows here.
     before = Window.partitionBy("__source").orderBy("__lane").rowsBetween(Window.unboundedPreceding, -1)
     starts = lanes.select("__source", "__lane", F.coalesce(F.sum("__lane_chars").over(before), F.lit(0)).alias("__lane_start"))
     within = Window.partitionBy("__source", "__lane").orderBy(F.xxhash64("doc_id"), "doc_id", "__chars")
     within = within.rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
+    return (
         rows.withColumn("__before", F.coalesce(F.sum("__chars").over(within), F.lit(0)))
         .join(starts, ["__source", "__lane"])
-        .withColumn("mix_block", F.floor((F.col("__lane_start") + F.col("__before")) / block_chars).cast("bigint"))
-        .join(F.broadcast(firsts), "__source")
-        .withColumn("__first", F.element_at(F.filter("__firsts", lambda first: first <= F.col("mix_block")), -1))
-        .join(F.broadcast(phases), ["__source", "__first"])
-    )
-    since = F.col("mix_block") - F.col("__phase.first_block")
-    turns = F.size("__phase.places")
-    slot = (
-        F.col("__phase.first_slot")
-        + F.floor(since / turns) * F.col("__phase.period")
-        + F.element_at("__phase.places", (since % turns + 1).cast("int"))
+        .withColumn("__block", F.floor((F.col("__lane_start") + F.col("__before")) / block_chars).cast("bigint"))
+        .join(F.broadcast(slots), ["__source", "__block"])
     )
-    return placed.withColumn("mix_slot", slot.cast("bigint")).select(*docs.columns, "mix_block", "mix_slot")
+
+
+def schedule_documents(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """`docs` with the place of each row in the mixture: `mix_block` within its source, `mix_slot` overall.
+
+    `weights` gives the target share of each source; by default shares follow the square root of source sizes.
+    Rows in order of `mix_slot` form the mixture. Within a source, documents are shuffled by a hash of their id.
+    A document belongs to the block in which it begins; null and empty texts take no room. A null `source` is a
+    source of its own, the same as the empty one. Columns of `docs` named like the results are replaced. The driver
+    holds one small row per source and block, `MOST_BLOCKS` and one for each source at most.
+    """
+    kept = [name for name in docs.columns if name not in ("mix_block", "mix_slot")]
+    return _placed(docs, weights, block_chars).select(*kept, F.col("__block").alias("mix_block"), F.col("__slot").alias("mix_slot"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """`docs` in the order of the mixture, so that reading its files in order gives the target shares."""
-    placed = schedule_documents(docs, weights, block_chars)
-    return placed.orderBy("mix_slot", F.xxhash64("doc_id"), "doc_id").select(*docs.columns)
+    """`docs`, all columns as they are, in the order of the mixture: reading its files in order gives the target shares."""
+    return _placed(docs, weights, block_chars).orderBy("__slot", F.xxhash64("doc_id"), "doc_id").select(*docs.columns)

@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
+from hashlib import sha256
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitflow.llm.byte_pairs import WORDS, BytePairs
 from visitflow.sources.commits import Commits
 
-#: How the byte-level vocabularies cut text before they merge bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that the pattern matching of `tiktoken` may give up on it; such texts are encoded otherwise.
+LONG_BLANK = re.compile(r"\s{10000}")
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
 
@@ -27,23 +30,36 @@ TOTALS = "source string, lang string, tokenizer string, documents bigint, tokens
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+
+
+@lru_cache(maxsize=1)
+def _byte_pairs(ranks: bytes) -> BytePairs:
+    return BytePairs(ranks)
 
 
 def count_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
-    """`doc_id`, `source`, `lang`, `tokenizer` (the file's name) and `tokens` of each document.
+    """`doc_id`, `source`, `lang`, `tokenizer` and `tokens` of each document.
 
-    A null text has no tokens. Other columns of `docs` are ignored.
+    `tokenizer` is the file's name and a digest of its content, so versions of a file stay apart. A null text has no
+    tokens. Other columns of `docs` are ignored.
     """
     with open(rank_file, "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        ranks = file.read()
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("bigint")
     def tokens(texts: pa.Array) -> pa.Array:
         encoding = _encoding(shared.value)
-        return pa.array([len(encoding.encode_ordinary(t.as_py() or "")) for t in texts], pa.int64())
 
-    name = F.lit(os.path.basename(rank_file)).alias("tokenizer")
+        def count(text: str) -> int:
+            if LONG_BLANK.search(text):
+                return len(_byte_pairs(shared.value).encode([text])[0])
+            return len(encoding.encode_ordinary(text))
+
+        return pa.array([count(t.as_py() or "") for t in texts], pa.int64())
+
+    name = F.lit(f"{os.path.basename(rank_file)}@{sha256(ranks).hexdigest()[:12]}").alias("tokenizer")
     return docs.select("doc_id", "source", "lang", name, tokens(F.col("text").cast("string")).alias("tokens"))
 
 
