@@ -173,6 +173,12 @@ def page(body):
         (page("<article><div class=post-header>T</div><div id=comments-on-x>a</div><figure><pre>code</pre><figcaption>Caption</figcaption></figure></article>"), "T\n\na\n\ncode\n\nCaption"),
         (page("<p>a<svg/>b<math class='x' />c<svg width=5 hidden/>d<svg><text>no</text></svg>e"), "abcde"),
         (page("<div class='site-footer'>f</div><div id='main-nav'>n</div><div class='x share-buttons'>s</div><div class=sign-up-form>u</div><p hidden>h</p><p>text"), "text"),
+        (page("<form id=aspnetForm><div>menu</div><article><p>Story</p><form>mail <input></form></article></form><footer>f</footer>"), "Story"),
+        (page("<div class='site right-sidebar'><nav>n</nav><article><p>told</p></article><div class=sidebar>s</div></div>"), "told"),
+        (page("<form class=page><p>a plain page in a form</p><div class=comments>first! and much more than that, again and again</div></form>"), "a plain page in a form"),
+        ('<p title="a"">first</p><p>second</p>', "first\n\nsecond"),
+        (page("<div><p>The main text of a page, with much to say about it.</p></div><article>Teaser</article>"), "The main text of a page, with much to say about it.\n\nTeaser"),
+        (page("<p>one <ruby>two</ruby> three <picture><img></picture>four <x-y>five</x-y></p>"), "one two three four five"),
         ("plain &lt;text&gt; 1 < 2", "plain <text> 1 < 2"),
         ("<p>open <i>forever", "open forever"),
         ("", ""),
@@ -197,6 +203,12 @@ def test_site_templates_go_and_quoted_paragraphs_stay(spark):
     assert split == found
 
 
+def test_recurring_headings_of_plain_pages_stay(spark):
+    bodies = [f"<div>Our shop</div><div><h1>Dish {i}</h1><h2>Ingredients</h2><p>{i} eggs</p></div>" for i in range(20)]
+    pages = spark.createDataFrame([(i, "https://cook.example/", page(b)) for i, b in enumerate(bodies)], "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in site_text.extract_text(pages).collect()} == {i: f"Dish {i}\n\nIngredients\n\n{i} eggs" for i in range(20)}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     story = "<article><h1>Story</h1><p>told</p></article>"
     bodies = [f"<div class=page><div>Our shop</div>{story}</div>"] * 5 + ["<div><p>plain</p><p>words</p></div>"] * 5

@@ -14,6 +14,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,17 @@ _RAW = "script style noscript template textarea title svg math iframe object can
 _ASIDE = set("head nav footer aside form button select dialog menu audio video".split()) | set(_RAW)
 #: Elements without an end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that stand within a line; all others begin and end a block.
-_INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span"
-    " strike strong sub sup time tt u var wbr br script style template noscript svg math".split()
+#: Elements that begin and end a block; all others, unknown ones too, stand within a line.
+_BLOCK = set(
+    "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form"
+    " frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre search section"
+    " select summary table tbody td tfoot th thead title tr ul".split()
 )
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Asides that never wrap a whole page; any other may, as a site-wide form or a layout named after its sidebar does.
+_NEVER_WRAPS = {"head", "nav", "footer", "aside", "header", "dialog", "menu"} | set(_RAW)
+#: Declared articles with a smaller share of the text than this are teasers beside the main text.
+ARTICLE_SHARE = 0.25
 #: Elements in which a recurring text block is a quotation, not template.
 _ARTICLE = {"article", "main"}
 #: Start tags that end an open element of the listed kinds.
@@ -62,10 +69,11 @@ _LAYOUT = re.compile(
     r"wrap|wrapper|container|inner|outer|area|bar|box|block|section|panel|row|column|col|list|items?|links?|buttons?|icons?|"
     r"form|field|input|title|text|content|body|posts?|articles?|stories|media|slot|unit|tabs?|thread|\d+(?:x\d+)?"
 )
+_COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.IGNORECASE)
 #: Elements whose id is the target of links to a place in the text.
 _ANCHORS = {"h1", "h2", "h3", "h4", "h5", "h6", "section", "p", "a", "span", "li", "dt"}
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.DOTALL
+    r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|$)", re.DOTALL
 )
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in _RAW}
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"?|'[^']*'?|[^\s>]+))?")
@@ -83,6 +91,9 @@ class Node:
     first: int
     dropped: bool
     article: bool
+    #: Whether its own tag or attributes make it an aside that may still wrap the whole page.
+    wrapper: bool = False
+    aside: bool = False
     last: int = -1
     digest: xxhash.xxh64 = field(default_factory=lambda: xxhash.xxh64(seed=1))
 
@@ -94,6 +105,7 @@ class Page:
     blocks: list[str]
     kept: list[bool]
     nodes: list[Node]
+    places: list[int] = field(default_factory=list)
 
     def hashes(self) -> list[int]:
         """A hash of each element's tag, text and inner elements, as signed 64-bit numbers."""
@@ -102,14 +114,33 @@ class Page:
     def text(self) -> str:
         return "\n\n".join(b for b, k in zip(self.blocks, self.kept, strict=True) if k)
 
+    def keep_wrapped(self) -> None:
+        """Take back the asides that hold most of the page's text, or all its articles, where no article is kept."""
+        if any(n.tag in _ARTICLE and not n.dropped and n.last > n.first for n in self.nodes) or not any(n.wrapper for n in self.nodes):
+            return
+        ends = list(accumulate(map(len, self.blocks), initial=0))
+        declared = [n for n in self.nodes if n.tag in _ARTICLE and n.last > n.first]
+        opened = {
+            i
+            for i, n in enumerate(self.nodes)
+            if n.wrapper
+            and ((ends[n.last] - ends[n.first]) * 2 > ends[-1] or (not any(self.kept) and declared and all(n.first <= d.first and d.last <= n.last for d in declared)))
+        }
+        if opened:
+            for i, node in enumerate(self.nodes[1:], 1):
+                node.dropped = i not in opened and (node.aside or self.nodes[node.parent].dropped)
+            self.kept = [not self.nodes[place].dropped for place in self.places]
+
     def keep_articles(self) -> None:
-        """Keep only blocks inside the page's articles, if it declares any."""
-        if any(n.tag in _ARTICLE and not n.dropped for n in self.nodes):
-            inside = [False] * len(self.blocks)
-            for node in self.nodes:
-                if node.tag in _ARTICLE:
-                    inside[node.first : node.last] = [True] * (node.last - node.first)
-            self.kept = [k and i for k, i in zip(self.kept, inside, strict=True)]
+        """Keep only blocks inside the page's articles, if it declares any that hold more than teasers."""
+        inside = [False] * len(self.blocks)
+        for node in self.nodes:
+            if node.tag in _ARTICLE and not node.dropped:
+                inside[node.first : node.last] = [True] * (node.last - node.first)
+        kept = [k and i for k, i in zip(self.kept, inside, strict=True)]
+        size, all_size = (sum(len(b) for b, k in zip(self.blocks, some, strict=True) if k) for some in (kept, self.kept))
+        if size and size >= ARTICLE_SHARE * all_size:
+            self.kept = kept
 
     def parts(self) -> list[int]:
         """The elements with text that may be template: none inside an article, and none that holds one or, on a page
@@ -124,7 +155,7 @@ class Page:
         if not holds and any(self.kept):
             first, last = self.kept.index(True), len(self.kept) - self.kept[::-1].index(True)
             holds = {i for i, n in enumerate(self.nodes) if n.first <= first and n.last >= last}
-        return [i for i, n in enumerate(self.nodes) if i and n.last > n.first and not n.article and i not in holds]
+        return [i for i, n in enumerate(self.nodes) if i and n.last > n.first and not n.article and i not in holds and n.tag not in _HEADINGS]
 
 
 def _marked(name: str) -> bool:
@@ -163,6 +194,7 @@ def parse_page(source: str) -> Page:
         if text:
             page.blocks.append(text)
             page.kept.append(not nodes[here].dropped)
+            page.places.append(here)
 
     def close(node: int) -> int:
         nodes[node].last = len(page.blocks)
@@ -173,7 +205,7 @@ def parse_page(source: str) -> Page:
     def add(text: str) -> None:
         if text:
             nodes[here].digest.update(text)
-            if not (nodes[here].dropped and nodes[here].tag in _INLINE):
+            if not (nodes[here].dropped and nodes[here].tag not in _BLOCK and not nodes[here].wrapper):
                 line.append(html.unescape(text))
 
     while at < len(source):
@@ -186,7 +218,7 @@ def parse_page(source: str) -> Page:
         closing, tag, attributes = token[1], (token[2] or "").lower(), token[3] or ""
         if not tag:
             continue
-        if tag not in _INLINE:
+        if tag in _BLOCK:
             end_block()
         elif tag == "br":
             line.append(" ")
@@ -215,14 +247,16 @@ def parse_page(source: str) -> Page:
                     here = close(here)
                 here = close(here)
         above = nodes[here]
-        aside = above.dropped or _says_aside(tag, attributes, above.article)
-        nodes.append(Node(tag, here, len(page.blocks), aside, above.article or tag in _ARTICLE))
+        aside = _says_aside(tag, attributes, above.article)
+        wrapper = aside and tag in _BLOCK and tag not in _NEVER_WRAPS and not _COMMENTS.search(attributes)
+        nodes.append(Node(tag, here, len(page.blocks), above.dropped or aside, above.article or tag in _ARTICLE, wrapper, aside))
         here = len(nodes) - 1
         nodes[here].digest.update(tag)
     end_block()
     while here:
         here = close(here)
     nodes[0].last = len(page.blocks)
+    page.keep_wrapped()
     page.keep_articles()
     return page
 
