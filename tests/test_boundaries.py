@@ -1,17 +1,21 @@
 """Edges: bucket bounds, rounding, quotas, ties, odd flows and malformed raw rows."""
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from golden import raw_row
-from visitflow.functions.columns import rate_text, ratio, step_bucket, visit_bucket
+from golden import golden_raw, golden_users, raw_row, write_tables
+from visitflow.functions.columns import rate_text, ratio, step_bucket, strict_date, visit_bucket
 from visitflow.operators import categories as cat
 from visitflow.operators import flows
 from visitflow.operators import sampling as smp
-from visitflow.schemas import RAW_ACTIONS
+from visitflow.plans import batch, ingest
+from visitflow.schemas import RAW_ACTIONS, TASKS
 from visitflow.sources import actions as act
+from visitflow.sources import catalog
+from visitflow.sources import tasks as tsk
 
 
 @pytest.mark.parametrize(
@@ -204,3 +208,32 @@ def test_range_on_log_date(spark):
     raw = spark.createDataFrame(rows, RAW_ACTIONS)
     assert act.actions_by_date(raw, "2024-01-01", "2024-01-02").count() == 1
     assert act.actions_by_date(raw, "2024-01-03", "2024-01-01").count() == 0
+
+
+def test_text_after_a_tasks_json_object_is_not_json(spark):
+    texts = ['{"select_start_date": "2024-01-01", "select_end_date": "2024-01-02"}' + end for end in ("", " ", "] junk", " junk", ",{}", "]")]
+    rows = [(i, "t", None, None, None, "session", "created", text) for i, text in enumerate(texts)]
+    found = tsk.task_params(spark.createDataFrame(rows, TASKS)).orderBy("task_id").collect()
+    assert [r.problem for r in found] == [None, None] + ["bad_json"] * 4
+
+
+def test_daily_loads_hold_each_row_once(spark, data_root, scratch):
+    tables, out = f"{data_root}/odd", f"{scratch}/daily-{uuid.uuid4().hex}"
+    raw = catalog.raw_actions(spark, tables)
+    days = [d for (d,) in raw.select(strict_date("date").cast("string")).distinct().collect() if d]
+    loaded = 0
+    for day in [*sorted(days)[:3], ingest.UNDATED]:
+        loaded += sum(r.row_count for r in ingest.ingest_actions(spark, tables, out, day).collect())
+    chosen = strict_date("date").isNull() | F.col("date").isin(sorted(days)[:3])
+    assert loaded == raw.where(chosen).count() and raw.where(strict_date("date").isNull()).count()
+
+
+def test_a_task_without_end_costs_no_more_than_the_log(spark, scratch):
+    folder = f"{scratch}/endless-{uuid.uuid4().hex}"
+    param = '{"select_start_date": "0001-01-01", "select_end_date": "9999-12-31"}'
+    tasks = spark.createDataFrame([(1, "t", None, None, None, "session", "created", param)], TASKS)
+    write_tables(spark, folder, golden_raw(spark), golden_users(spark), tasks)
+    params = batch.runnable_tasks(catalog.tasks(spark, folder), "session")
+    assert batch._task_days(spark, folder, params).count() == 3
+    assert batch.all_task_session_stats(spark, folder).first().session_count == 5
+    assert batch.all_task_conversion(spark, folder).count() == 0

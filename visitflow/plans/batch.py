@@ -1,7 +1,7 @@
 """Every runnable task of the task table in one run.
 
 Rather than looping over tasks on the driver, the task parameters become a
-DataFrame with one row per day of each task's range. The log is read once, over
+DataFrame with one row per day of the log in each task's range. The log is read once, over
 the days that any task needs, and summed up by log date before it meets the
 tasks: per session and date for the distributions, per page move and date for the
 conversion rates. Only those sums are joined to the tasks on the date, so the
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitflow.functions.columns import strict_date
 from visitflow.operators import distribution as dist
 from visitflow.operators import flows
 from visitflow.operators import sessions as ses
@@ -28,16 +29,22 @@ def runnable_tasks(tasks: DataFrame, task_type: str) -> DataFrame:
     return tsk.task_params(tasks).where((F.col("task_type") == task_type) & F.col("problem").isNull())
 
 
-def _task_days(params: DataFrame) -> DataFrame:
-    """(task_id, date) for every day of every task's range."""
-    ranged = params.where(F.col("start_date") <= F.col("end_date"))
-    return ranged.select("task_id", F.explode(F.sequence("start_date", "end_date")).alias("date"))
+def _task_days(spark: SparkSession, tables: str, params: DataFrame) -> DataFrame:
+    """(task_id, date) for every day of the log in every task's range, however far the range reaches.
+
+    The days of the log are brought to the driver: one value each, read from a single column.
+    """
+    dates = catalog.raw_actions(spark, tables).select(strict_date("date").alias("date")).where("date is not null").distinct()
+    days = F.array(*(F.lit(row.date) for row in dates.orderBy("date").collect())).cast("array<date>")
+    covered = F.filter(days, lambda day: day.between(F.col("start_date"), F.col("end_date")))
+    return params.select("task_id", F.explode(covered).alias("date"))
 
 
 def _needed_actions(spark: SparkSession, tables: str, params: DataFrame) -> DataFrame:
     """Valid actions from the first day that any task covers to the last."""
     first, last = params.agg(F.min("start_date"), F.max("end_date")).first()
-    return act.actions_by_date(catalog.raw_actions(spark, tables), first, last)
+    actions = act.actions_by_date(catalog.raw_actions(spark, tables), first, last)
+    return actions if first else actions.limit(0)
 
 
 def _opt(param: str, cond: Column, is_list: bool = True) -> Column:
@@ -77,7 +84,7 @@ def all_task_session_stats(spark: SparkSession, tables: str) -> DataFrame:
         "category_ids",
     )
     daily = ses.session_partials(_needed_actions(spark, tables, params), by=("date",))
-    sessions = ses.merged_partials(daily.join(_task_days(params), "date"), by=("task_id",))
+    sessions = ses.merged_partials(daily.join(_task_days(spark, tables, params), "date"), by=("task_id",))
     profiles = catalog.users(spark, tables).select("user_id", "age", "occupation", "city", "gender")
     with_users = sessions.join(profiles, "user_id", "inner")
     cohort = with_users.join(params.drop("start_date", "end_date"), "task_id", "inner").where(_task_cohort_condition())
@@ -104,7 +111,7 @@ def all_task_conversion(spark: SparkSession, tables: str) -> DataFrame:
         F.col("pair")["1"].alias("to_page"),
     )
     first_pages = params.select("task_id", F.element_at("page_flow", 1).alias("start_page"))
-    actions, days = _needed_actions(spark, tables, params), _task_days(params)
+    actions, days = _needed_actions(spark, tables, params), _task_days(spark, tables, params)
 
     moves = flows.transitions_by_range(actions, days)
     split_views = steps.join(moves, ["task_id", "from_page", "to_page"], "left").select(

@@ -102,9 +102,9 @@ def typed_in_range(typed: DataFrame, start=None, end=None) -> DataFrame:
     start, end = _as_date(start), _as_date(end)
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col("date") >= F.lit(start))
+        cond = cond & (F.col("date") >= F.lit(start.isoformat()).cast("date"))
     if end is not None:
-        cond = cond & (F.col("date") <= F.lit(end))
+        cond = cond & (F.col("date") <= F.lit(end.isoformat()).cast("date"))
     return typed.where(cond)
 
 

@@ -51,8 +51,8 @@ def task_lookup(tasks: DataFrame, task_id: int) -> DataFrame:
 
 
 def _is_one_value(text: Column) -> Column:
-    """Whether a text is one JSON value with nothing after it: as the only item of an array it still parses."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """Whether a text is one JSON value with nothing after it: followed by another item, it makes an array of two."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
 
 
 def _items(value: Column) -> Column:
