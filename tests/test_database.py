@@ -58,6 +58,10 @@ def test_same_rows_as_from_the_raw_log(spark, tables, actions, url, scratch):
             assert row.row_count == rows.count() and row.task_id == (2 if row.output == results.CONVERSION_TABLE else 1)
 
 
+def test_the_oldest_pending_task_runs_by_default(spark, tables, actions, url):
+    assert {r.task_id for r in reports.database_report(spark, catalog.users(spark, tables), actions, url).collect()} == {1}
+
+
 def test_tasks_that_cannot_run_write_nothing(spark, tables, actions, url):
     for task_id in (3, 4, 99):
         with pytest.raises(tasks.TaskError):

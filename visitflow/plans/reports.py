@@ -292,7 +292,9 @@ def database_report(
     """
     tasks = jdbc_io.jdbc_read(spark, url, catalog.TASKS_TABLE, properties)
     if task_id is None:
-        task_id = jobs.pending_task(tasks, "session")
+        # Some databases cannot compare texts of any length, so Spark does it here.
+        local = {**(properties or {}), "pushDownPredicate": "false"}
+        task_id = jobs.pending_task(jdbc_io.jdbc_read(spark, url, catalog.TASKS_TABLE, local), "session")
     kind = tsk.task_lookup(tasks, task_id).first()["task_type"]
     params = tsk.load_task(tasks, task_id, "page" if kind == "page" else "session")
     ranged = act.typed_in_range(spark.table(actions_table), params.start_date, params.end_date)
