@@ -60,6 +60,17 @@ def test_passages_around_a_frequent_phrase(spark):
     assert [r.doc_id for r in found if r.kept] == [0]
 
 
+@pytest.mark.parametrize("files", [1, 16])
+def test_one_word_less_than_a_passage_is_none_however_many_share_it(spark, files):
+    rng = np.random.default_rng(8)
+    own = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10**12, n))
+    shared = own(49)
+    docs = documents(spark, [f"{own(20)} {shared} {own(20)}" for _ in range(3200)]).repartition(files)
+    assert repeated_passages.repeated_passages(docs).count() == 0
+    left = repeated_passages.drop_repeats(docs).select("doc_id", "text")
+    assert left.exceptAll(docs.select("doc_id", "text")).count() == 0
+
+
 def test_one_occurrence_of_each_passage_stays(spark):
     rng = np.random.default_rng(6)
     a, b, c, d, e, shared = (" ".join(f"é{x}" for x in rng.integers(0, 10**6, 60)) for _ in range(6))

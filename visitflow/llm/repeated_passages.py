@@ -3,16 +3,16 @@
 A suffix array over every word of a corpus is far larger than the corpus. This one keeps only suffixes that begin
 at minimisers: of every `WINDOW` consecutive word sequences of `ANCHOR_WORDS` words, the one with the smallest hash.
 The choice depends on the text alone, so a shared passage of `MIN_WORDS` words has the same suffix kept in every
-document it occurs in. Suffixes are partitioned by their first words. Every stretch of `MIN_WORDS` words around
-those is then compared with the same stretch of all others, so a passage is found whatever else matches.
+document it occurs in.
 
-First words that are very frequent would fill one task. Their suffixes are dealt by the text of each stretch instead,
-and each task passes on only a few of the equal stretches it has seen.
+1. Kept suffixes are sorted by their first words and compared with their neighbours. Those whose first words occur
+   once in the corpus, which is most of them, go no further.
+2. Matches are extended to the left and to the right: every stretch of `MIN_WORDS` words around matching first words is
+   compared with the other stretches around the same words. Overlapping stretches that occur again form a passage.
 
-Every suffix carries the words around it as 16-bit hashes, just far enough to prove a passage of the least length.
-Longer passages hold several kept suffixes, whose spans are joined in the end. Among n suffixes that begin alike,
-about n spans in 65,000 are a word too long at a border because two different words share a hash. Suffixes with
-frequent first words are compared by 64-bit hashes instead.
+First words and whole stretches are compared by a 64-bit hash each, so different texts pass for equal only if both
+hashes agree. Neither step depends on how rows lie in files. Where the same words occur very often, each task settles
+what it can see for itself and passes on only the first and last occurrence, so no group grows with the number of copies.
 """
 
 from __future__ import annotations
@@ -28,20 +28,12 @@ from visitflow.llm.words import hash_ngrams, hash_words, split_words, text_slice
 
 #: Least length of a passage.
 MIN_WORDS = 50
-#: Words by whose hash suffixes are chosen and partitioned.
+#: Words by whose hash suffixes are chosen and first compared.
 ANCHOR_WORDS = 16
 #: Sequences of that length in a passage of the least length.
 WINDOW = MIN_WORDS - ANCHOR_WORDS + 1
-#: Words kept before and after the first ones.
-AROUND = MIN_WORDS - ANCHOR_WORDS
-#: First words that begin more suffixes than this in one slice of text are frequent.
-FREQUENT = 256
-#: Suffixes with frequent first words that a task compares at once, before it passes any on.
-SUFFIXES_AT_ONCE = 100_000
-
-_FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (2, AROUND), dtype=np.uint64) | np.uint64(1)
-_SUFFIXES = "key bigint, doc_id bigint, at int, before binary, after binary"
-_SPANS = "doc_id bigint, first_word int, end_word int, later boolean"
+#: Suffixes or stretches that a task compares at once, before it passes any on.
+ROWS_AT_ONCE = 1_000_000
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,16 +46,23 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def least_anchors(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every `ANCHOR_WORDS` words; the smallest one in every `MIN_WORDS` words; whether those are of one row."""
+    grams = hash_ngrams(hashes, ANCHOR_WORDS)
+    if len(grams) < WINDOW:
+        return grams, np.zeros(0, np.uint64), np.zeros(0, bool)
+    least = _smallest(grams, WINDOW)
+    return grams, least, rows[: len(least)] == rows[MIN_WORDS - 1 :]
+
+
 def kept_suffixes(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the first word of each kept suffix, and the hash of its first words.
 
     Only windows within one row choose; equal smallest hashes in a window are all kept.
     """
-    grams = hash_ngrams(hashes, ANCHOR_WORDS)
-    if len(grams) < WINDOW:
+    grams, least, whole = least_anchors(hashes, rows)
+    if not whole.any():
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    least = _smallest(grams, WINDOW)
-    whole = rows[: len(least)] == rows[MIN_WORDS - 1 : MIN_WORDS - 1 + len(least)]
     # A sequence is kept if it equals the minimum of some whole window that holds it.
     most = np.iinfo(np.uint64).max
     padded = np.concatenate([np.zeros(WINDOW - 1, np.uint64), np.where(whole, least, 0), np.zeros(WINDOW - 1, np.uint64)])
@@ -72,196 +71,92 @@ def kept_suffixes(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.
     return at, grams[at]
 
 
-def _around(codes: np.ndarray, rows: np.ndarray, at: np.ndarray, first: int, step: int) -> np.ndarray:
-    """The hashes of `AROUND` words from offset `first` on, in direction `step`; zero beyond the row."""
-    index = at[:, None] + first + step * np.arange(AROUND)
-    inside = (index >= 0) & (index < len(codes))
-    index = np.where(inside, index, 0)
-    return np.where(inside & (rows[index] == rows[at][:, None]), codes[index], 0)
+def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """Columns in pieces of at least `ROWS_AT_ONCE` rows, but for the last."""
+    held, rows = [], 0
+    for columns in parts:
+        held.append(columns)
+        rows += len(columns[0])
+        if rows >= ROWS_AT_ONCE:
+            yield [np.concatenate(c) for c in zip(*held, strict=True)]
+            held, rows = [], 0
+    if rows:
+        yield [np.concatenate(c) for c in zip(*held, strict=True)]
 
 
-def _slices(
-    batches: Iterator[pa.RecordBatch], among: Callable[[np.ndarray], np.ndarray], code: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Kept suffixes of each slice of text: hash of the first words, document, first word, words before and after.
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """First words of kept suffixes by document, and whether they are known to occur again.
 
-    `among` chooses suffixes by the hashes of their first words; `code` gives what stands for a word around them.
+    Of equal ones in a task, only the first has `share` 0 and is compared with other tasks'.
     """
-    for batch in batches:
-        ids = batch.column(0).to_numpy()
-        for part in text_slices(batch.column(1)):
-            words = split_words(part)
-            hashes = hash_words(part, words)
-            at, keys = kept_suffixes(hashes, words.row)
-            chosen = among(keys)
-            at, keys, codes = at[chosen], keys[chosen], code(hashes)
-            place = at - np.searchsorted(words.row, words.row[at])
-            before, after = _around(codes, words.row, at, -1, -1), _around(codes, words.row, at, ANCHOR_WORDS, 1)
-            yield keys, ids[part.first_row + words.row[at]], place, before, after
-
-
-def _short(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(65535)).astype(np.uint16) + np.uint16(1)
-
-
-def _long(hashes: np.ndarray) -> np.ndarray:
-    return hashes | np.uint64(1)
-
-
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def often(keys: np.ndarray) -> np.ndarray:
-        _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        return counts[which] > FREQUENT
-
-    for keys, *_ in _slices(batches, often, _short):
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(keys).view(np.int64))], ["key"])
-
-
-def _stretches(keys: np.ndarray, before: np.ndarray, after: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each number of words before the first ones: which rows have a stretch of `MIN_WORDS` there, and its hash."""
-    total = keys + (after * _FACTORS[1]).sum(axis=1, dtype=np.uint64)
-    for left in range(AROUND + 1):
-        right = AROUND - left
-        if left:
-            total = total + before[:, left - 1] * _FACTORS[0, left - 1] - after[:, right] * _FACTORS[1, right]
-        whole = np.ones(len(keys), bool)
-        if left:
-            whole &= before[:, left - 1] != 0
-        if right:
-            whole &= after[:, right - 1] != 0
-        rows = np.flatnonzero(whole)
-        yield left, rows, total[rows]
-
-
-def _ends(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the first and of the last row with the same code, for every row."""
+
+    def kept() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for part in text_slices(batch.column(1)):
+                words = split_words(part)
+                at, keys = kept_suffixes(hash_words(part, words), words.row)
+                yield keys, ids[part.first_row + words.row[at]]
+
+    for keys, doc in _gathered(kept()):
+        order = np.lexsort((doc, keys))
+        keys, doc = keys[order], doc[order]
+        first = np.r_[True, keys[1:] != keys[:-1]]
+        again = ~first | np.r_[~first[1:], False]
+        new = first | np.r_[True, doc[1:] != doc[:-1]]
+        share = np.where(first, 0, np.arange(len(keys)))
+        columns = [pa.array(keys[new].view(np.int64)), pa.array(doc[new]), pa.array(share[new].astype(np.int32)), pa.array(again[new])]
+        yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "share", "again"])
+
+
+def _ends(anchors: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the first and of the last row with the same stretch, for every row."""
     order = np.argsort(codes, kind="stable")
-    ordered = codes[order]
-    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(codes) else np.zeros(0, np.int64)
+    a, c = anchors[order], codes[order]
+    starts = np.flatnonzero(np.r_[True, (c[1:] != c[:-1]) | (a[1:] != a[:-1])])
     sizes = np.diff(np.r_[starts, len(codes)])
     low, high = np.empty(len(codes), np.int64), np.empty(len(codes), np.int64)
     low[order], high[order] = np.repeat(order[starts], sizes), np.repeat(order[starts + sizes - 1], sizes)
     return low, high
 
 
-class _Reach:
-    """The union of the stretches found around each suffix; all of them hold its first words, so it has no gaps."""
-
-    def __init__(self, rows: int) -> None:
-        self.most, self.least = np.full(rows, -1), np.full(rows, AROUND)
-
-    def add(self, rows: np.ndarray, left: int) -> None:
-        self.most[rows] = left
-        self.least[rows] = np.minimum(self.least[rows], left)
-
-    def spans(self, doc: np.ndarray, at: np.ndarray, later: bool) -> pa.RecordBatch:
-        i = np.flatnonzero(self.most >= 0)
-        first, end = at[i] - self.most[i], at[i] - self.least[i] + MIN_WORDS
-        columns = [pa.array(doc[i], pa.int64()), pa.array(first, pa.int32()), pa.array(end, pa.int32()), pa.array(np.full(len(i), later))]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "first_word", "end_word", "later"])
-
-
-def shared_spans(keys: np.ndarray, doc: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray, within: bool) -> list[pa.RecordBatch]:
-    """The spans around each suffix that occur again, and those of them that an earlier place has.
-
-    Rows are in order of document and place.
-    """
-    again, later = _Reach(len(keys)), _Reach(len(keys))
-    for left, rows, codes in _stretches(keys, before.astype(np.uint64), after.astype(np.uint64)):
-        low, high = _ends(codes)
-        d = doc[rows]
-        again.add(rows[(low != high) if within else (d[low] != d[high])], left)
-        later.add(rows[(low != np.arange(len(rows))) if within else (d != d[low])], left)
-    return [again.spans(doc, at, False), later.spans(doc, at, True)]
-
-
-def _suffixes(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The kept suffixes whose first words are not frequent."""
-
-    def fixed(values: np.ndarray) -> pa.Array:
-        kind = pa.binary(2 * AROUND)
-        return pa.Array.from_buffers(kind, len(values), [None, pa.py_buffer(np.ascontiguousarray(values, ">u2"))]).cast(pa.binary())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, doc, at, before, after in _slices(batches, lambda keys: ~np.isin(keys, frequent), _short):
-            arrays = [pa.array(keys.view(np.int64)), pa.array(doc), pa.array(at.astype(np.int32)), fixed(before), fixed(after)]
-            yield pa.RecordBatch.from_arrays(arrays, ["key", "doc_id", "at", "before", "after"])
-
-    return run
-
-
-def _frequent_stretches(frequent: np.ndarray, within: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The stretches around frequent first words, by their hash.
+def _stretches(within: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The stretches around first words that occur again, with the hash of each.
 
     Of equal stretches in a task, the first document's and the last one go on to be compared with other tasks'. For
     the others it is settled that an earlier place has them: their spans come with `end_word`.
     """
 
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        held, rows = [], 0
-        for columns in _slices(batches, lambda keys: np.isin(keys, frequent), _long):
-            held.append(columns)
-            rows += len(columns[0])
-            if rows >= SUFFIXES_AT_ONCE:
-                yield [np.concatenate(c) for c in zip(*held, strict=True)]
-                held, rows = [], 0
-        if rows:
-            yield [np.concatenate(c) for c in zip(*held, strict=True)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "doc_id", "first_word", "end_word"]
-        for columns in gathered(batches):
-            order = np.lexsort((columns[2], columns[1]))
-            keys, doc, at, before, after = (c[order] for c in columns)
-            settled = _Reach(len(keys))
-            for left, rows, codes in _stretches(keys, before, after):
-                low, high = _ends(codes)
-                here, d = np.arange(len(rows)), doc[rows]
-                open_ = (here == high) | ((here == low) if within else (d == d[low]))
-                settled.add(rows[~open_], left)
-                i = rows[open_]
-                first = pa.array((at[i] - left).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array(codes[open_].view(np.int64)), pa.array(doc[i]), first, pa.nulls(len(i), pa.int32())], names)
-            spans = settled.spans(doc, at, True)
-            # Any key does for these; different ones spread them.
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(spans))), *spans.columns[:3]], names)
-
-    return run
-
-
-def _compare(within: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def matrix(column: pa.Array) -> np.ndarray:
-        column = column.cast(pa.binary(2 * AROUND))
-        data = np.frombuffer(column.buffers()[1], ">u2")
-        return data[column.offset * AROUND : (column.offset + len(column)) * AROUND].reshape(-1, AROUND)
-
-    def spans(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).combine_chunks()
-        key = table["key"].to_numpy()
-        same = key[1:] == key[:-1]
-        several = np.r_[False, same] | np.r_[same, False]
-        if not several.any():
-            return []
-        table = table.filter(pa.array(several)).combine_chunks()
-        key, doc, at = (table[c].to_numpy() for c in ("key", "doc_id", "at"))
-        return shared_spans(key.view(np.uint64), doc, at, matrix(table["before"].chunk(0)), matrix(table["after"].chunk(0)), within)
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            ids, anchors = batch.column(0).to_numpy(), batch.column(2)
+            for part in text_slices(batch.column(1)):
+                words = split_words(part)
+                hashes = hash_words(part, words)
+                _, least, whole = least_anchors(hashes, words.row)
+                matching = anchors.slice(part.first_row, len(part.offsets) - 1).flatten().to_numpy().view(np.uint64)
+                at = np.flatnonzero(whole & np.isin(least, matching))
+                place = at - np.searchsorted(words.row, words.row[at])
+                yield least[at], hash_ngrams(hashes, MIN_WORDS)[at], ids[part.first_row + words.row[at]], place
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            key = batch.column(0).to_numpy()
-            # The last group may go on in the next batch.
-            cut = int(np.flatnonzero(np.r_[True, key[1:] != key[:-1]])[-1])
-            if held and (cut or held[-1].column(0)[-1].as_py() != key[0]):
-                yield from spans([*held, batch[:cut]])
-                held = []
-            elif cut:
-                yield from spans([batch[:cut]])
-            held.append(batch[cut:])
-        if held:
-            yield from spans(held)
+        names = ["anchor", "code", "doc_id", "first_word", "end_word"]
+        for columns in _gathered(around(batches)):
+            order = np.lexsort((columns[3], columns[2]))
+            anchors, codes, doc, at = (c[order] for c in columns)
+            low, high = _ends(anchors, codes)
+            here = np.arange(len(doc))
+            open_ = (here == high) | ((here == low) if within else (doc == doc[low]))
+            numbers = [anchors[open_].view(np.int64), codes[open_].view(np.int64), doc[open_], at[open_].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, numbers), pa.nulls(int(open_.sum()), pa.int32())], names)
+            doc, at = doc[~open_], at[~open_]
+            if len(doc):
+                begins = np.r_[True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + MIN_WORDS)]
+                closes = np.r_[begins[1:], True]
+                # Any hash does for these; different ones spread them.
+                spread = np.arange(begins.sum())
+                numbers = [spread, spread, doc[begins], at[begins].astype(np.int32), (at[closes] + MIN_WORDS).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, numbers)], names)
 
     return run
 
@@ -272,20 +167,23 @@ def _spans(docs: DataFrame, within: bool) -> DataFrame:
     Places are in order of `doc_id` and, if repeats `within` a document count, of words.
     """
     kept = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    # A slice of text has few frequent beginnings, so this is a short list of numbers.
-    frequent = np.array([r.key for r in kept.mapInArrow(_frequent, "key bigint").distinct().collect()], np.int64).view(np.uint64)
-    suffixes = kept.mapInArrow(_suffixes(frequent), _SUFFIXES)
-    spans = suffixes.repartition("key").sortWithinPartitions("key", "doc_id", "at").mapInArrow(_compare(within), _SPANS)
-    if len(frequent):
-        stretches = kept.mapInArrow(_frequent_stretches(frequent, within), "key bigint, doc_id bigint, first_word int, end_word int")
-        settled = stretches.where("end_word is not null")
-        equal = Window.partitionBy("key")
-        place = F.struct("doc_id", "first_word") if within else F.struct("doc_id")
-        compared = stretches.where("end_word is null").withColumns({"low": F.min(place).over(equal), "high": F.max(place).over(equal)})
-        compared = compared.where("low != high").withColumn("end_word", F.col("first_word") + MIN_WORDS).withColumn("later", place != F.col("low"))
-        spans = spans.unionByName(settled.select("doc_id", "first_word", "end_word", F.lit(True).alias("later")))
-        spans = spans.unionByName(compared.select("doc_id", "first_word", "end_word", "later"))
-    return spans.distinct()
+    suffixes = kept.mapInArrow(_suffixes, "anchor bigint, doc_id bigint, share int, again boolean")
+    neighbours = F.count(F.lit(1)).over(Window.partitionBy("anchor", "share"))
+    matching = suffixes.withColumn("neighbours", neighbours).where("again or neighbours > 1")
+    matching = matching.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    around = kept.join(matching, "doc_id").select("doc_id", "text", "anchors")
+    stretches = around.mapInArrow(_stretches(within), "anchor bigint, code bigint, doc_id bigint, first_word int, end_word int")
+    # Stretches around the same words stay together, which keeps the shuffled rows alike and small.
+    equal = Window.partitionBy("anchor", "code", F.col("end_word").isNull())
+    place = F.struct("doc_id", "first_word") if within else F.struct("doc_id")
+    compared = stretches.repartition("anchor").withColumns({"low": F.min(place).over(equal), "high": F.max(place).over(equal)})
+    settled = F.col("end_word").isNotNull()
+    return compared.where(settled | (F.col("low") != F.col("high"))).select(
+        "doc_id",
+        "first_word",
+        F.coalesce("end_word", F.col("first_word") + MIN_WORDS).alias("end_word"),
+        (settled | (place != F.col("low"))).alias("later"),
+    )
 
 
 def _joined(spans: DataFrame) -> DataFrame:

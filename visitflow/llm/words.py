@@ -89,7 +89,14 @@ def hash_words(part: TextSlice, words: Words) -> np.ndarray:
 def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     """A 64-bit hash of every `n` consecutive word hashes, at the first one's index."""
     count = max(0, len(hashes) - n + 1)
-    total = np.zeros(count, np.uint64)
-    for i in range(n):
-        total = total * _BASE + hashes[i : i + count]
-    return _mixed(total)
+    total, done = np.zeros(count, np.uint64), 0
+    # Sequences of 1, 2, 4 ... words, put together to `n`.
+    block, width, factor = hashes, 1, int(_BASE)
+    while True:
+        if n & width:
+            total = total * np.uint64(factor) + block[done : done + count]
+            done += width
+        if done == n:
+            return _mixed(total)
+        block = block[:-width] * np.uint64(factor) + block[width:]
+        width, factor = 2 * width, factor * factor % (1 << 64)
