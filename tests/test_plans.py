@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from visitflow.operators import plan_utils
 from visitflow.plans import batch, jobs
 
 
@@ -49,6 +50,22 @@ def test_no_python_evaluation(spark, tables, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
+@pytest.mark.parametrize(
+    "name, most",
+    [("session_details", 4), ("top_session_details", 3), ("top_sessions_per_category", 2), ("top_category_session_clicks", 2), ("sample_details", 2)],
+)
+def test_reads_of_the_log(spark, tables, monkeypatch, name, most):
+    plans = []
+
+    def saved(df):
+        plans.append(_plan(df))
+        return plan_utils.saved(df)
+
+    monkeypatch.setattr(jobs, "saved", saved)
+    plans.append(_plan(getattr(jobs, name)(spark, tables)))
+    assert 0 < sum("user_visit_action" in line for plan in plans for line in plan.splitlines() if "FileScan" in line) <= most
+
+
 def test_validation_needs_no_shuffle_and_transitions_spread_a_session(spark, tables):
     assert "Exchange" not in _plan(jobs.normalize_actions(spark, tables))
     exchanges = [line for line in _plan(jobs.page_transitions(spark, tables)).splitlines() if "Exchange hashpartitioning(session_id" in line]

@@ -26,6 +26,7 @@ from visitflow.operators import products
 from visitflow.operators import sampling as smp
 from visitflow.operators import sessions as ses
 from visitflow.operators import visits
+from visitflow.operators.plan_utils import saved
 from visitflow.schemas import REPORT_WRITES
 from visitflow.sources import actions as act
 from visitflow.sources import catalog
@@ -222,8 +223,9 @@ def stratified_sample(
 def sample_details(
     spark: SparkSession, tables: str, params: TaskParams = TaskParams(), sample_size: int = 100, seed: int = 42
 ) -> DataFrame:
-    cohort, details = _details(spark, tables, params)
-    return smp.sample_details(details, _sample(cohort, sample_size, seed), sample_size)
+    # Sampled sessions belong to the cohort, so their actions are fetched from the log itself.
+    ranged, cohort = _cohort(spark, tables, params)
+    return smp.sample_details(ranged, _sample(saved(cohort), sample_size, seed), sample_size)
 
 
 # ---------------------------------------------------------------- categories
@@ -278,8 +280,10 @@ def session_category_clicks(spark: SparkSession, tables: str, params: TaskParams
 
 
 def _top_clicks(details: DataFrame, n_categories: int) -> DataFrame:
-    top = cat.top_categories(cat.category_scorecard(details), n_categories)
-    return cat.top_category_session_clicks(cat.session_category_clicks(details), top, n_categories)
+    # The ranking and the clicks both come from these counts, so the log is read for them once.
+    counts = saved(cat.session_category_counts(details))
+    top = cat.top_categories(cat.scorecard_of_counts(counts), n_categories)
+    return cat.top_category_session_clicks(cat.clicks_of_counts(counts), top, n_categories)
 
 
 def top_category_session_clicks(
@@ -325,6 +329,7 @@ def session_details(
 ) -> DataFrame:
     # Chosen sessions belong to the cohort, so their actions are fetched from the log itself.
     ranged, cohort = _cohort(spark, tables, params)
+    cohort = saved(cohort)
     sampled = smp.sample_details(ranged, _sample(cohort, sample_size, seed), sample_size)
     winners = _top_sessions(ses.cohort_actions(ranged, cohort), top_categories, top_sessions)
     return cat.session_details(sampled, cat.top_session_details(ranged, winners, top_categories * top_sessions))
