@@ -12,6 +12,7 @@ from visitflow.operators import categories as cat
 from visitflow.plans import ingest, jobs
 from visitflow.sources import actions as act
 from visitflow.sources import catalog
+from visitflow.sources.commits import Commits
 from visitflow.streaming import streams
 
 
@@ -111,3 +112,36 @@ def test_streams_resume_after_restart(spark, tables, scratch):
         assert _rows(got) == _rows(expected().select(*got.columns)), name
         again = run(spark, tables, out=os.path.join(out, name), source=src)
         assert _rows(again) == _rows(got), name
+
+
+def test_folded_batches_read_the_same_and_stay_published(spark, tables, scratch):
+    valid = act.normalize_actions(catalog.raw_actions(spark, tables))
+    table, expected = f"{scratch}/folding", _rows(jobs.session_summary(spark, tables))
+    part = F.abs(F.hash("action_time")) % 5
+    for i in range(3):
+        ingest.merge_batch(spark, table, valid.where(part == i), f"part {i}/5")
+    before = _rows(ingest.read_session_summaries(spark, table))
+
+    def stopped(folders, target):
+        spark.range(3).write.parquet(target)
+        raise RuntimeError("stopped")
+
+    commits = Commits(spark, table)
+    with pytest.raises(RuntimeError):
+        commits.fold(stopped)
+    assert _rows(ingest.read_session_summaries(spark, table)) == before
+    assert not ingest.fold_batches(spark, table, at_least=4)
+
+    def overtaken(folders, target):
+        # Another writer folds, and a batch arrives, while this one is at work.
+        assert ingest.fold_batches(spark, table, at_least=3)
+        ingest.merge_batch(spark, table, valid.where(part == 3), "part 3/5")
+        spark.range(3).write.parquet(target)
+
+    assert not commits.fold(overtaken)
+    assert len(commits.folders()) == 2 and len(commits.published()) == 4
+    assert not ingest.merge_batch(spark, table, valid.where(part == 0), "part 0/5")
+    ingest.merge_batch(spark, table, valid.where(part == 4), "part 4/5")
+    assert _rows(ingest.read_session_summaries(spark, table)) == expected
+    assert ingest.fold_batches(spark, table, at_least=2) and len(commits.folders()) == 1
+    assert _rows(ingest.read_session_summaries(spark, table)) == expected

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from visitflow.operators import categories as cat
 from visitflow.operators import flows
-from visitflow.plans.ingest import merge_batch, read_session_summaries
+from visitflow.plans.ingest import fold_batches, merge_batch, read_session_summaries
 from visitflow.schemas import ACTION_COLUMNS, ACTIONS, RAW_ACTIONS
 from visitflow.sources import actions as act
 from visitflow.sources.catalog import ACTIONS_TABLE, table_path
@@ -166,6 +166,7 @@ def stream_session_summary(
         merge_batch(batch.sparkSession, table, batch, f"epoch={epoch}")
 
     run_until_caught_up(valid.writeStream.foreachBatch(merge), "session_summary", f"{out}/_checkpoints/summary")
+    fold_batches(spark, table)
     return read_session_summaries(spark, table)
 
 
