@@ -1,4 +1,4 @@
-"""Page views by start hour and the purchase funnel, against plain Python over the untidy tables."""
+"""Page views by start hour, the purchase funnel and what searches lead to, against plain Python over the untidy tables."""
 
 import os
 from collections import Counter, defaultdict
@@ -47,3 +47,22 @@ def test_purchase_funnel(spark, tables, visits):
     assert {r.category_id: [r.clicked_sessions, r.ordered_sessions, r.paid_sessions] for r in found} == expected
     assert any(r.paid_sessions for r in found)
     assert all((r.pay_rate is None) == (r.ordered_sessions == 0) for r in found)
+
+
+def test_search_outcomes(spark, tables, visits):
+    expected = defaultdict(lambda: [0, 0, 0, 0])
+    for rows in visits.values():
+        searches = {(r.action_time, r.search_keyword): set() for r in rows if r.search_keyword is not None}
+        for r in rows:
+            since = max((t for t, _ in searches if t <= r.action_time), default=None)
+            done = {1: r.click_category_id is not None, 2: bool(r.order_category_ids), 3: bool(r.pay_category_ids)}
+            for (time, _), reached in searches.items():
+                if time == since:
+                    reached |= {stage for stage, was in done.items() if was}
+        for (_, keyword), reached in searches.items():
+            for stage in {0} | reached:
+                expected[keyword][stage] += 1
+    found = jobs.search_outcomes(spark, tables).collect()
+    assert {r.keyword: [r.searches, r.clicked_searches, r.ordered_searches, r.paid_searches] for r in found} == expected
+    assert any(r.paid_searches for r in found)
+    assert all(r.order_rate == int(200 * r.ordered_searches / r.searches + 1) // 2 / 100 for r in found)

@@ -400,6 +400,11 @@ def purchase_funnel(spark: SparkSession, tables: str, start=None, end=None) -> D
     return funnel.purchase_funnel(_ranged(spark, tables, start, end))
 
 
+def search_outcomes(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """How many searches of each keyword led to a click, an order or a payment, to find searches that fail customers."""
+    return funnel.search_outcomes(_ranged(spark, tables, start, end))
+
+
 # ---------------------------------------------------------------- users and products
 
 

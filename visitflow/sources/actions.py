@@ -108,14 +108,15 @@ def typed_in_range(typed: DataFrame, start=None, end=None) -> DataFrame:
     return typed.where(cond)
 
 
+def is_kind(kind: str) -> Column:
+    """Whether an action is a 'click', 'order' or 'pay'; kinds are not exclusive."""
+    if kind == "click":
+        return F.col("click_category_id").isNotNull()
+    if kind in ("order", "pay"):
+        return F.size(F.coalesce(f"{kind}_category_ids", F.array())) > 0
+    raise ValueError(f"unknown action kind {kind!r}; expected 'click', 'order' or 'pay'")
+
+
 def actions_by_kind(actions: DataFrame, kind: str) -> DataFrame:
     """Click, order or payment actions; kinds are not exclusive."""
-    if kind == "click":
-        cond = F.col("click_category_id").isNotNull()
-    elif kind == "order":
-        cond = F.size(F.coalesce("order_category_ids", F.array())) > 0
-    elif kind == "pay":
-        cond = F.size(F.coalesce("pay_category_ids", F.array())) > 0
-    else:
-        raise ValueError(f"unknown action kind {kind!r}; expected 'click', 'order' or 'pay'")
-    return actions.where(cond)
+    return actions.where(is_kind(kind))
