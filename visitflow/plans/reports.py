@@ -9,7 +9,9 @@ against a relational database.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from functools import reduce
 
@@ -30,6 +32,8 @@ from visitflow.sources import results as res
 from visitflow.sources import tasks as tsk
 from visitflow.sources.tasks import TaskParams
 
+_log = logging.getLogger(__name__)
+
 
 def _task(task_id: int):
     return F.lit(int(task_id)).cast("bigint").alias("task_id")
@@ -272,6 +276,54 @@ def page_flow_report(
     return res.read_task_rows(spark, root, table, task_id, rows.drop("task_id").schema)
 
 
+def run_waiting_tasks(
+    spark: SparkSession,
+    tables: str,
+    sample_size: int = 100,
+    top_categories: int = 10,
+    top_sessions: int = 10,
+    seed: int = 42,
+    warehouse: str | None = None,
+    at_once: int = 4,
+) -> DataFrame:
+    """Run every task in status 'created', up to `at_once` at a time, and record how each one ended.
+
+    Each task's result tables are replaced as by `session_report` and `page_flow_report`; the table `task_run` beside
+    them gets its status, start and finish. One row per task: `task_status` is 'finished' or 'failed', `problem` says
+    why it failed, and `row_count` is the number of rows written. A failed task does not stop the others: one that
+    cannot run has the problem that `task_params` names or 'bad_type', and one that broke off while running has
+    'run_failed', with the error in the log. The task table stays as it is, so the same tasks can run again.
+    """
+    tasks, root = catalog.tasks(spark, tables), res.results_root(spark, warehouse)
+    waiting = tsk.task_params(tasks.where(F.col("task_status") == "created")).select("task_id", "task_type", "problem").collect()
+
+    def written(task_id: int, kind: str) -> int:
+        if kind == "page":
+            return page_flow_report(spark, tables, task_id, warehouse).count()
+        report = session_report(spark, tables, task_id, sample_size, top_categories, top_sessions, seed, warehouse)
+        return sum(row["row_count"] for row in report.collect())
+
+    def run(task) -> tuple[int, str, str | None, int]:
+        task_id, kind, problem = task
+        started, rows = res.now(), 0
+        if problem is None and kind not in ("session", "page"):
+            problem = "bad_type"
+        if problem is None:
+            try:
+                rows = written(task_id, kind)
+            except Exception:
+                _log.exception("task %s broke off", task_id)
+                problem = "run_failed"
+        status = "finished" if problem is None else "failed"
+        ended = spark.createDataFrame([(status, started, res.now())], "task_status string, start_time timestamp_ntz, finish_time timestamp_ntz")
+        res.write_task_rows(ended, root, res.RUNS_TABLE, task_id)
+        return task_id, status, problem, rows
+
+    with ThreadPoolExecutor(at_once) as pool:
+        ended = list(pool.map(run, waiting))
+    return spark.createDataFrame(ended, "task_id bigint, task_status string, problem string, row_count bigint")
+
+
 def database_report(
     spark: SparkSession,
     users: DataFrame,

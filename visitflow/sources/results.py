@@ -29,6 +29,8 @@ CONVERSION_TABLE = "page_split_conversion_rate"
 RESULT_TABLES = [SESSION_STATS_TABLE, SESSION_SAMPLE_TABLE, SESSION_DETAIL_TABLE, TOP_CATEGORIES_TABLE, TOP_SESSIONS_TABLE, CONVERSION_TABLE]
 #: The log of attempts to replace a task's rows in these tables; times are in UTC.
 WRITES_TABLE = "report_write"
+#: How the latest run of each task ended: `task_status`, `start_time` and `finish_time` (in UTC).
+RUNS_TABLE = "task_run"
 
 
 def results_root(spark: SparkSession, warehouse: str | None = None) -> str:
@@ -69,18 +71,20 @@ def replace_and_log(df: DataFrame, root: str, table: str, task_id: int) -> int:
     `row_count` are null if it failed.
     """
     spark, body = df.sparkSession, df.drop("task_id")
-    started, replaced, count = _now(), None, None
+    started, replaced, count = now(), None, None
     try:
         write_task_rows(body, root, table, task_id)
-        replaced = _now()
+        replaced = now()
         count = read_task_rows(spark, root, table, task_id, body.schema).count()
         return count
     finally:
-        attempt = (uuid4().int >> 65, int(task_id), table, started, replaced, count)
-        spark.createDataFrame([attempt], REPORT_WRITES).coalesce(1).write.mode("append").parquet(f"{root}/{WRITES_TABLE}")
+        # A folder for each attempt: writers into one folder would clear away each other's unfinished files.
+        write_id = uuid4().int >> 65
+        attempt = spark.createDataFrame([(write_id, int(task_id), table, started, replaced, count)], REPORT_WRITES)
+        attempt.drop("write_id").coalesce(1).write.parquet(f"{root}/{WRITES_TABLE}/write_id={write_id}")
 
 
-def _now() -> dt.datetime:
+def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
