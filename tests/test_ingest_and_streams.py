@@ -48,6 +48,31 @@ def test_upsert_equals_summary_and_is_idempotent(spark, tables, scratch):
     assert _rows(ingest.read_session_summaries(spark, table)) == expected
 
 
+def test_upsert_sums_up_all_days_in_one_pass_and_resumes(spark, tables, scratch, monkeypatch):
+    table = os.path.join(scratch, f"summary-{uuid.uuid4().hex}")
+    partials, publish, passes, days = ingest.session_partials, ingest.Commits.publish, [], []
+
+    def counted(*args, **kwargs):
+        passes.append(args)
+        return partials(*args, **kwargs)
+
+    def stops_after_three(self, batch, data):
+        if len(days) == 3:
+            raise KeyboardInterrupt
+        days.append(batch)
+        return publish(self, batch, data)
+
+    monkeypatch.setattr(ingest, "session_partials", counted)
+    monkeypatch.setattr(ingest.Commits, "publish", stops_after_three)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.session_summary_upsert(spark, tables, table=table)
+    assert len(passes) == 1 and days == sorted(days) == list(Commits(spark, table).published())
+    monkeypatch.setattr(ingest.Commits, "publish", publish)
+    for _ in range(2):
+        got = ingest.session_summary_upsert(spark, tables, table=table)
+        assert _rows(got) == _rows(jobs.session_summary(spark, tables))
+
+
 def test_merge_that_stops_part_way_is_repeated(spark, tables, scratch, monkeypatch):
     table = os.path.join(scratch, f"summary-{uuid.uuid4().hex}")
     valid = act.normalize_actions(catalog.raw_actions(spark, tables))
