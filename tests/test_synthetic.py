@@ -35,6 +35,13 @@ def test_crawler_visits_survive_the_usual_path(spark, scratch):
     assert 0.97 * actions.count() < pairs + summary.count() <= actions.count()
 
 
+def test_long_visits_are_made_by_several_tasks(spark):
+    rows = 400_000
+    log = syn.generate_actions(spark, rows, 50, dt.date(2025, 3, 1), 1, seed=1, partitions=4)
+    sizes = log.where("user_id = 49").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 0.5 * rows * syn.CRAWLER_SHARE
+
+
 def test_generated_users_match_log(spark):
     users = syn.generate_users(spark, 500, seed=1)
     assert users.count() == 500 and users.select("user_id").distinct().count() == 500

@@ -25,6 +25,8 @@ PAGES = 60
 CATEGORIES = 40
 #: Share of all rows that the crawler makes; it is the user with the largest id.
 CRAWLER_SHARE = 0.1
+#: Actions of one visit that are made together; a longer visit is made in several stretches.
+STRETCH = 10_000
 #: Made-up words for searches, user names and places.
 THINGS = ["kettle", "Scarf", "desk lamp", "tent", "jigsaw", "flower pot", "gloves", "étagère"]
 SYLLABLES = ["ba", "ri", "to", "lem", "nu", "sha", "ve", "kor"]
@@ -51,19 +53,29 @@ def _word(seed: int, key: Column, tag: str) -> Column:
 
 
 def _visits(spark: SparkSession, rows: int, users: int, start: dt.date, days: int, seed: int, partitions: int | None) -> DataFrame:
-    """One row per visit: `visit`, `user_id`, when it begins (`begin`, in seconds), how long it is, its category."""
+    """Visits in stretches: `visit`, `first` (its step), `user_id`, `begin` (in seconds), the visit's `length`, its category.
+
+    An ordinary visit is one stretch. The crawler's are cut up, so that no task has to make a whole one.
+    """
     ordinary = max(1, int(rows * (1 - CRAWLER_SHARE)) // VISIT_ACTIONS)
-    visit = F.col("id")
+    crawled = max(1, int(rows * CRAWLER_SHARE) // days)
+    pieces = -(-crawled // STRETCH)
+    people = spark.range(0, ordinary, 1, partitions).select(F.col("id").alias("visit"), F.lit(1).cast("bigint").alias("first"))
+    crawls = spark.range(0, days * pieces, 1, partitions).select(
+        (ordinary + F.floor(F.col("id") / pieces)).alias("visit"), (F.col("id") % pieces * STRETCH + 1).alias("first")
+    )
+    visit = F.col("visit")
     crawler = visit >= ordinary
     first = (start - dt.date(1970, 1, 1)).days * 86400
     length = F.ceil(-F.log(1 - _unit(seed, visit, "length")) * VISIT_ACTIONS)
-    return spark.range(0, ordinary + days, 1, partitions).select(
-        visit.alias("visit"),
+    return people.unionByName(crawls).select(
+        "visit",
+        "first",
         F.when(crawler, users - 1).otherwise(_below(F.pow(_unit(seed, visit, "user"), 2), users)).alias("user_id"),
         F.when(crawler, first + (visit - ordinary) * 86400)
         .otherwise(first + _below(_unit(seed, visit, "begin"), days * 86400))
         .alias("begin"),
-        F.when(crawler, max(1, int(rows * CRAWLER_SHARE) // days)).otherwise(F.greatest(F.lit(1), length)).alias("length"),
+        F.when(crawler, crawled).otherwise(F.greatest(F.lit(1), length)).alias("length"),
         crawler.alias("crawler"),
         _below(F.pow(_unit(seed, visit, "category"), 3), CATEGORIES).alias("favourite"),
     )
@@ -73,8 +85,9 @@ def generate_actions(
     spark: SparkSession, rows: int, users: int, start: dt.date, days: int, seed: int = 42, partitions: int | None = None
 ) -> DataFrame:
     """About `rows` raw actions over `days` days from `start`, by users 0 to `users - 1`."""
+    last = F.when(F.col("crawler"), F.least("length", F.col("first") + (STRETCH - 1))).otherwise(F.col("length"))
     steps = _visits(spark, rows, users, start, days, seed, partitions).withColumn(
-        "step", F.explode(F.sequence(F.lit(1), F.col("length").cast("int")))
+        "step", F.explode(F.sequence(F.col("first").cast("int"), last.cast("int")))
     )
     visit, step = F.col("visit"), F.col("step")
 
