@@ -170,3 +170,12 @@ def test_folded_batches_read_the_same_and_stay_published(spark, tables, scratch)
     assert _rows(ingest.read_session_summaries(spark, table)) == expected
     assert ingest.fold_batches(spark, table, at_least=2) and len(commits.folders()) == 1
     assert _rows(ingest.read_session_summaries(spark, table)) == expected
+
+
+def test_stream_ingest_keeps_the_files_of_many_dates_open(spark, tables, scratch, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", {}
+    before = spark.conf.get(key)
+    monkeypatch.setattr(streams, "run_until_caught_up", lambda writer, name, *paths: seen.update({name: spark.conf.get(key)}))
+    streams.stream_ingest(spark, catalog.table_path(tables, catalog.ACTIONS_TABLE), f"{scratch}/stream-{uuid.uuid4().hex}")
+    assert seen == {"ingest_accepted": str(streams.OPEN_DATES), "ingest_quarantine": before}
+    assert spark.conf.get(key) == before

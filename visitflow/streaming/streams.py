@@ -24,6 +24,9 @@ test) runs a stream to completion.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +47,8 @@ PAGE_LOG = T.StructType(
         T.StructField("page_id", T.LongType()),
     ]
 )
+#: Log dates whose files a task writes side by side; rows of further dates are sorted first.
+OPEN_DATES = 100
 TRANSITIONS = "from_page bigint, to_page bigint, transitions bigint"
 SCORECARD = T.StructType(
     [
@@ -94,16 +99,29 @@ def _source(tables: str, source: str | None) -> str:
 # ---------------------------------------------------------------- ingest
 
 
+@contextmanager
+def files_kept_open(spark: SparkSession, most: int = OPEN_DATES) -> Iterator[None]:
+    """Meanwhile, a task that writes to several partitions keeps a file open for each, up to `most`, and need not sort its rows."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stream_ingest(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> None:
     raw = read_log_stream(spark, source, files_per_trigger)
     accepted = act.normalize_actions(raw)
     rejected = act.classify_actions(raw).where(F.col("reason").isNotNull())
-    run_until_caught_up(
-        accepted.writeStream.format("parquet").partitionBy("date").outputMode("append"),
-        "ingest_accepted",
-        f"{out}/_checkpoints/actions",
-        f"{out}/actions",
-    )
+    with files_kept_open(spark):
+        run_until_caught_up(
+            accepted.writeStream.format("parquet").partitionBy("date").outputMode("append"),
+            "ingest_accepted",
+            f"{out}/_checkpoints/actions",
+            f"{out}/actions",
+        )
     run_until_caught_up(
         rejected.writeStream.format("parquet").outputMode("append"),
         "ingest_quarantine",
