@@ -70,3 +70,7 @@ def test_validation_needs_no_shuffle_and_transitions_spread_a_session(spark, tab
     assert "Exchange" not in _plan(jobs.normalize_actions(spark, tables))
     exchanges = [line for line in _plan(jobs.page_transitions(spark, tables)).splitlines() if "Exchange hashpartitioning(session_id" in line]
     assert any("slot" in line.split(", ")[1] for line in exchanges)
+
+
+def test_only_actions_with_a_category_are_joined_to_the_cohort(spark, tables):
+    assert "isnotnull(click_category_id" in _plan(jobs.category_scorecard(spark, tables)).split("LeftSemi", 1)[1]

@@ -8,6 +8,9 @@ three-way join.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +36,9 @@ def _mention_array():
 
 def category_mentions(actions: DataFrame, extra_columns: tuple[str, ...] = ("session_id",)) -> DataFrame:
     """One row per clicked, ordered or paid category of each action, repeats kept."""
-    return actions.select(*extra_columns, F.inline(_mention_array()))
+    # Many actions name no category. As a filter of its own this reaches below a cohort's join, which then moves fewer rows.
+    named = [F.col("click_category_id").isNotNull(), *(F.size(c) > 0 for c in ["order_category_ids", "pay_category_ids"])]
+    return actions.where(reduce(or_, named)).select(*extra_columns, F.inline(_mention_array()))
 
 
 def visited_categories(actions: DataFrame) -> DataFrame:
