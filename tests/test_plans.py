@@ -74,3 +74,12 @@ def test_validation_needs_no_shuffle_and_transitions_spread_a_session(spark, tab
 
 def test_only_actions_with_a_category_are_joined_to_the_cohort(spark, tables):
     assert "isnotnull(click_category_id" in _plan(jobs.category_scorecard(spark, tables)).split("LeftSemi", 1)[1]
+
+
+def test_only_clicks_on_top_categories_are_summed_up_by_session(spark, tables, monkeypatch):
+    plans = []
+    monkeypatch.setattr(jobs, "saved", lambda df: plans.append(_plan(df)) or plan_utils.saved(df))
+    plan = _plan(jobs.top_sessions_per_category(spark, tables))
+    assert len(plans) == 1 and "category_id" not in "".join(line for line in plans[0].splitlines() if "HashAggregate" in line)
+    # The join with the top categories stands below the sums, which are further up in the printed plan.
+    assert plan.index("keys=[session_id") < plan.index("LeftSemi")

@@ -56,7 +56,7 @@ def _counts(mentions: DataFrame, keys: list[str]) -> DataFrame:
 
 def category_scorecard(actions: DataFrame) -> DataFrame:
     """Every touched category with its click, order and payment counts (0 when none)."""
-    return _counts(category_mentions(actions, ()), ["category_id"])
+    return scorecard_of_mentions(category_mentions(actions, ()))
 
 
 def category_click_counts(actions: DataFrame) -> DataFrame:
@@ -126,21 +126,15 @@ def session_category_clicks(actions: DataFrame) -> DataFrame:
     )
 
 
-def session_category_counts(actions: DataFrame) -> DataFrame:
-    """Clicks, orders and payments per session and category: the base of both the scorecard and the top sessions."""
-    return _counts(category_mentions(actions), ["session_id", "category_id"])
+def scorecard_of_mentions(mentions: DataFrame) -> DataFrame:
+    """The category scorecard, from the rows of `category_mentions`."""
+    return _counts(mentions, ["category_id"])
 
 
-def scorecard_of_counts(counts: DataFrame) -> DataFrame:
-    """The category scorecard, from the counts per session."""
-    return counts.groupBy("category_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ["click_count", "order_count", "payment_count"]]
-    )
-
-
-def clicks_of_counts(counts: DataFrame) -> DataFrame:
-    """Clicks per session and category, from the counts; only categories that the session clicked."""
-    return counts.where(F.col("click_count") > 0).select("session_id", "category_id", "click_count")
+def clicks_of_mentions(mentions: DataFrame) -> DataFrame:
+    """Clicks per session and category, from the rows of `category_mentions`."""
+    clicks = mentions.where(F.col("kind") == "click").groupBy("session_id", "category_id")
+    return clicks.agg(F.count(F.lit(1)).cast("bigint").alias("click_count"))
 
 
 def top_category_session_clicks(session_clicks: DataFrame, top: DataFrame, n: int = 10) -> DataFrame:

@@ -280,10 +280,11 @@ def session_category_clicks(spark: SparkSession, tables: str, params: TaskParams
 
 
 def _top_clicks(details: DataFrame, n_categories: int) -> DataFrame:
-    # The ranking and the clicks both come from these counts, so the log is read for them once.
-    counts = saved(cat.session_category_counts(details))
-    top = cat.top_categories(cat.scorecard_of_counts(counts), n_categories)
-    return cat.top_category_session_clicks(cat.clicks_of_counts(counts), top, n_categories)
+    # The ranking and the clicks both come from these rows, so the log is read for them once. They are kept as they
+    # are: only the top categories' clicks are then summed up by session, which takes far less memory than all counts.
+    mentions = saved(cat.category_mentions(details))
+    top = cat.top_categories(cat.scorecard_of_mentions(mentions), n_categories)
+    return cat.top_category_session_clicks(cat.clicks_of_mentions(mentions), top, n_categories)
 
 
 def top_category_session_clicks(

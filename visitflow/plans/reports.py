@@ -1,7 +1,7 @@
 """The two task-driven reports and the writers of their result tables.
 
 `session_report` runs one session task: it keeps the cohort and its category
-counts per session while five results are derived from them, reads full actions
+mentions while five results are derived from them, reads full actions
 only for the chosen sessions, and replaces the task's rows in five tables. `page_flow_report` runs one page-flow
 task as a single lazy plan and replaces the task's one conversion row. `database_report` runs either kind of task
 against a relational database.
@@ -201,13 +201,13 @@ def session_results(
     """
     cohort = ses.session_cohort(ses.sessions_with_users(ses.session_summary(ranged), users), params)
     cohort = cohort.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = cat.session_category_counts(ses.cohort_actions(ranged, cohort)).persist(StorageLevel.MEMORY_AND_DISK)
+    mentions = cat.category_mentions(ses.cohort_actions(ranged, cohort)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         distribution = dist.session_distribution(dist.session_bucket_counts(cohort))
         quotas = smp.sample_quotas(smp.hourly_session_counts(cohort), sample_size)
         sample = smp.stratified_sample(cohort, quotas, sample_size, seed)
-        top = cat.top_categories(cat.scorecard_of_counts(counts), top_categories)
-        top_clicks = cat.top_category_session_clicks(cat.clicks_of_counts(counts), top, top_categories)
+        top = cat.top_categories(cat.scorecard_of_mentions(mentions), top_categories)
+        top_clicks = cat.top_category_session_clicks(cat.clicks_of_mentions(mentions), top, top_categories)
         winners = cat.top_sessions_per_category(top_clicks, top_sessions)
         detail = cat.session_details(
             smp.sample_details(ranged, sample, sample_size),
@@ -221,7 +221,7 @@ def session_results(
             res.TOP_SESSIONS_TABLE: top_session_rows(winners, task_id),
         }
     finally:
-        counts.unpersist()
+        mentions.unpersist()
         cohort.unpersist()
 
 
