@@ -48,6 +48,8 @@ EXAMPLE_CATEGORIES = (1, 2)
 
 
 def _ranged(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    if isinstance(tables, catalog.ValidatedTables):
+        return act.typed_in_range(tables.actions, start, end)
     return act.actions_by_date(catalog.raw_actions(spark, tables), start, end)
 
 

@@ -13,7 +13,8 @@ import logging
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from functools import reduce
+from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from visitflow.operators import flows
 from visitflow.operators import sampling as smp
 from visitflow.operators import sessions as ses
 from visitflow.plans import jobs
+from visitflow.schemas import ACTION_COLUMNS, ACTIONS
 from visitflow.sources import actions as act
 from visitflow.sources import catalog
 from visitflow.sources import jdbc as jdbc_io
@@ -276,6 +278,19 @@ def page_flow_report(
     return res.read_task_rows(spark, root, table, task_id, rows.drop("task_id").schema)
 
 
+@contextmanager
+def validated_once(spark: SparkSession, tables: str, start, end, root: str) -> Iterator[str]:
+    """The same tables, with the valid actions of a date range written to a table by date under `root` while in use."""
+    folder = f"{root}/validated_actions/{uuid4().hex}"
+    try:
+        valid = jobs.actions_by_date(spark, tables, start, end)
+        valid.hint("rebalance", "date").write.partitionBy("date").parquet(folder)
+        yield catalog.ValidatedTables.of(tables, spark.read.schema(ACTIONS).parquet(folder).select(*ACTION_COLUMNS))
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_waiting_tasks(
     spark: SparkSession,
     tables: str,
@@ -292,25 +307,28 @@ def run_waiting_tasks(
     them gets its status, start and finish. One row per task: `task_status` is 'finished' or 'failed', `problem` says
     why it failed, and `row_count` is the number of rows written. A failed task does not stop the others: one that
     cannot run has the problem that `task_params` names or 'bad_type', and one that broke off while running has
-    'run_failed', with the error in the log. The task table stays as it is, so the same tasks can run again.
+    'run_failed', with the error in the log. The task table stays as it is, so the same tasks can run again. The log is
+    validated once, over the days from the first to the last that any of the tasks covers.
     """
     tasks, root = catalog.tasks(spark, tables), res.results_root(spark, warehouse)
-    waiting = tsk.task_params(tasks.where(F.col("task_status") == "created")).select("task_id", "task_type", "problem").collect()
+    params = tsk.task_params(tasks.where(F.col("task_status") == "created"))
+    waiting = params.select("task_id", "task_type", "problem", "start_date", "end_date").collect()
+    runnable = [task for task in waiting if task.problem is None and task.task_type in ("session", "page")]
 
-    def written(task_id: int, kind: str) -> int:
+    def written(tables: str, task_id: int, kind: str) -> int:
         if kind == "page":
             return page_flow_report(spark, tables, task_id, warehouse).count()
         report = session_report(spark, tables, task_id, sample_size, top_categories, top_sessions, seed, warehouse)
         return sum(row["row_count"] for row in report.collect())
 
-    def run(task) -> tuple[int, str, str | None, int]:
-        task_id, kind, problem = task
+    def run(tables: str, task) -> tuple[int, str, str | None, int]:
+        task_id, kind, problem = task[:3]
         started, rows = res.now(), 0
         if problem is None and kind not in ("session", "page"):
             problem = "bad_type"
         if problem is None:
             try:
-                rows = written(task_id, kind)
+                rows = written(tables, task_id, kind)
             except Exception:
                 _log.exception("task %s broke off", task_id)
                 problem = "run_failed"
@@ -319,8 +337,12 @@ def run_waiting_tasks(
         res.write_task_rows(ended, root, res.RUNS_TABLE, task_id)
         return task_id, status, problem, rows
 
-    with ThreadPoolExecutor(at_once) as pool:
-        ended = list(pool.map(run, waiting))
+    with ExitStack() as stack:
+        if runnable:
+            first, last = min(task.start_date for task in runnable), max(task.end_date for task in runnable)
+            tables = stack.enter_context(validated_once(spark, tables, first, last, root))
+        pool = stack.enter_context(ThreadPoolExecutor(at_once))
+        ended = list(pool.map(partial(run, tables), waiting))
     return spark.createDataFrame(ended, "task_id bigint, task_status string, problem string, row_count bigint")
 
 

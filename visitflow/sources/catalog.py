@@ -9,6 +9,18 @@ USERS_TABLE = "user_info"
 TASKS_TABLE = "task_info"
 
 
+class ValidatedTables(str):
+    """A base folder of tables whose valid actions are at hand in typed form, for jobs that read the log many times."""
+
+    actions: DataFrame
+
+    @classmethod
+    def of(cls, tables: str, actions: DataFrame) -> ValidatedTables:
+        found = cls(tables)
+        found.actions = actions
+        return found
+
+
 def table_path(tables: str, name: str) -> str:
     """Path of table `name` under the base folder `tables`."""
     return f"{tables.rstrip('/')}/{name}.parquet"
