@@ -83,3 +83,7 @@ def test_only_clicks_on_top_categories_are_summed_up_by_session(spark, tables, m
     assert len(plans) == 1 and "category_id" not in "".join(line for line in plans[0].splitlines() if "HashAggregate" in line)
     # The join with the top categories stands below the sums, which are further up in the printed plan.
     assert plan.index("keys=[session_id") < plan.index("LeftSemi")
+
+
+def test_valid_rows_are_found_without_naming_reasons(spark, tables):
+    assert "no_session" not in _plan(jobs.category_scorecard(spark, tables))

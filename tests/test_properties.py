@@ -103,3 +103,10 @@ def test_transitions_match_brute_force(spark, rows):
     actions = act.normalize_actions(spark.createDataFrame(raw, RAW_ACTIONS).repartition(3))
     got = {(r.from_page, r.to_page): r.transitions for r in flows.page_transitions(actions).collect()}
     assert got == _brute_pairs(rows)
+
+
+def test_unusual_id_lists(spark):
+    good = ["", ",", ",,", ",1,", "0000000000000000000000012", "9223372036854775807,1", None]
+    bad = [",,,", "1,,2", "1,,", "9223372036854775808", "1,99999999999999999999", "-1", "1 ", "1\n"]
+    rows = spark.createDataFrame([(x,) for x in good + bad], "l string").select(id_list_ok("l")).collect()
+    assert [ok for (ok,) in rows] == [True] * len(good) + [False] * len(bad)

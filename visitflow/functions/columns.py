@@ -47,20 +47,17 @@ def list_items(c: Column | str) -> Column:
 
 
 DIGIT_LIST = r"^[0-9]+(,[0-9]+)*\z"
-LONG_RUN = r"[0-9]{19}"
+#: What no plain list of short ids holds. The few lists that do are looked at item by item.
+UNUSUAL = r"[^0-9,]|,,|[0-9]{19}"
 
 
 def id_list_ok(c: Column | str) -> Column:
-    """True when every item of a comma list is a BIGINT written in digits only.
-
-    One anchored pattern checks the shape of the whole list; only a list with an
-    item of 19 or more digits (which may not fit a BIGINT) is split and cast.
-    """
+    """True when every item of a comma list is a BIGINT written in digits only."""
     c = _col(c)
-    trimmed = F.regexp_replace(F.regexp_replace(c, "^,", ""), r",\z", "")
-    fits = F.forall(F.split(trimmed, ",", -1), lambda x: x.try_cast("bigint").isNotNull())
-    ok = (trimmed == "") | (trimmed.rlike(DIGIT_LIST) & (~trimmed.rlike(LONG_RUN) | fits))
-    return F.coalesce(ok, F.lit(True))
+    trimmed = F.regexp_replace(c, r"^,|,\z", "")
+    # The search gives null, not false, if an item did not fit a BIGINT and so became null.
+    fits = F.array_contains(F.split(trimmed, ",", -1).try_cast("array<bigint>"), F.lit(-1)).isNotNull()
+    return F.coalesce(~c.rlike(UNUSUAL) | (trimmed == "") | (trimmed.rlike(DIGIT_LIST) & fits), F.lit(True))
 
 
 def id_list(c: Column | str) -> Column:

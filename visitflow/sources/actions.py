@@ -9,6 +9,8 @@ account for every input row exactly once.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +26,19 @@ def read_raw_actions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_ACTIONS).parquet(path)
 
 
-def _reason() -> Column:
+def _checks() -> dict[str, Column]:
+    """What must hold for a row to be valid, in order, by the reason given if it does not; none is ever null."""
     session = F.col("session_id")
-    lists_ok = None
-    for c in ID_LIST_COLUMNS:
-        ok = id_list_ok(c)
-        lists_ok = ok if lists_ok is None else lists_ok & ok
-    return (
-        F.when(session.isNull() | (session == ""), F.lit("no_session"))
-        .when(strict_date("date").isNull(), F.lit("bad_date"))
-        .when(strict_time("action_time").isNull(), F.lit("bad_time"))
-        .when(~lists_ok, F.lit("bad_list"))
-    )
+    return {
+        "no_session": session.isNotNull() & (session != ""),
+        "bad_date": strict_date("date").isNotNull(),
+        "bad_time": strict_time("action_time").isNotNull(),
+        "bad_list": reduce(and_, map(id_list_ok, ID_LIST_COLUMNS)),
+    }
+
+
+def _reason() -> Column:
+    return F.coalesce(*(F.when(~ok, F.lit(reason)) for reason, ok in _checks().items()))
 
 
 def classify_actions(raw: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def classify_actions(raw: DataFrame) -> DataFrame:
     return raw.select(*[F.col(c) for c in RAW_ACTION_COLUMNS], _reason().alias("reason"))
 
 
-def _typed(df: DataFrame) -> DataFrame:
+def _typed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     keyword = F.col("search_keyword")
     return df.select(
         strict_date("date").alias("date"),
@@ -55,12 +58,14 @@ def _typed(df: DataFrame) -> DataFrame:
         F.col("click_category_id"),
         F.col("click_product_id"),
         *[id_list(c).alias(c) for c in ID_LIST_COLUMNS],
+        *keep,
     )
 
 
-def normalize_actions(raw: DataFrame) -> DataFrame:
-    """Typed actions: every raw row that passes validation, repeats included."""
-    return _typed(classify_actions(raw).where(F.col("reason").isNull()))
+def normalize_actions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed actions: every raw row that passes validation, repeats included; `keep` names further columns to pass on."""
+    # Separate conditions are cheaper than looking for the first reason.
+    return _typed(raw.where(reduce(and_, _checks().values())), keep)
 
 
 def action_rejects(raw: DataFrame) -> DataFrame:
@@ -92,9 +97,9 @@ def raw_in_range(raw: DataFrame, start=None, end=None) -> DataFrame:
     return raw.where(cond)
 
 
-def actions_by_date(raw: DataFrame, start=None, end=None) -> DataFrame:
+def actions_by_date(raw: DataFrame, start=None, end=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid actions whose log date lies in the inclusive range; None leaves a side open."""
-    return typed_in_range(normalize_actions(raw_in_range(raw, start, end)), start, end)
+    return typed_in_range(normalize_actions(raw_in_range(raw, start, end), keep), start, end)
 
 
 def typed_in_range(typed: DataFrame, start=None, end=None) -> DataFrame:
