@@ -228,3 +228,10 @@ def test_copies_of_a_page_keep_their_text(spark):
     found = site_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
     texts = [r.text for r in found.orderBy("page_id").collect()]
     assert texts == ["Story\n\ntold"] * 5 + ["plain\n\nwords"] * 5 + [f"other {i}" for i in range(10)]
+
+
+def test_ngram_keys_take_less_than_five_bytes_each():
+    hashes = np.random.default_rng(3).integers(0, 1 << 64, 1_000_000, np.uint64)
+    keys = np.unique(language_model.ngram_keys([hashes[:500_000], hashes[500_000:]]))
+    assert len(keys) == len(hashes)
+    assert len(language_model._packed(np.diff(keys, prepend=np.uint64(0)))) < 5 * len(keys)

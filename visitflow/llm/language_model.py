@@ -59,6 +59,11 @@ def _unpacked(data: pa.Scalar) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(data.as_py()), np.uint8).reshape(8, -1).T).view("<u8")[:, 0]
 
 
+def ngram_keys(grams: list[np.ndarray]) -> np.ndarray:
+    """The n-grams of every length by the upper 56 bits of their hashes, which tell them apart and take a byte less to send."""
+    return np.concatenate(grams) >> np.uint64(8)
+
+
 def _told_apart(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, how often each occurs, and for every key its place among them."""
     order = np.argsort(keys)
@@ -109,9 +114,9 @@ def score_documents(docs: DataFrame, order: int = ORDER, group_chars: int = GROU
 
         A share is a range of hashes, so the steps between its hashes are small.
         """
-        found, counts, place = _told_apart(np.concatenate(grams))
+        found, counts, place = _told_apart(ngram_keys(grams))
         counts[found == 0] = 0
-        share = ((found >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
+        share = ((found >> np.uint64(24)) * np.uint64(groups)) >> np.uint64(32)
         return found, counts, place, np.searchsorted(share, np.arange(groups + 1, dtype=np.uint64))
 
     def request(group: pa.Table) -> pa.Table:
