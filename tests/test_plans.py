@@ -85,5 +85,10 @@ def test_only_clicks_on_top_categories_are_summed_up_by_session(spark, tables, m
     assert plan.index("keys=[session_id") < plan.index("LeftSemi")
 
 
+def test_only_rows_of_chosen_sessions_are_typed(spark, tables):
+    plan = _plan(jobs.top_session_details(spark, tables))
+    assert plan.index("transform(") < plan.index("BroadcastHashJoin")
+
+
 def test_valid_rows_are_found_without_naming_reasons(spark, tables):
     assert "no_session" not in _plan(jobs.category_scorecard(spark, tables))

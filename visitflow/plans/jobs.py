@@ -309,6 +309,12 @@ def _top_sessions(details: DataFrame, top_categories: int, top_sessions: int) ->
     return cat.top_sessions_per_category(_top_clicks(details, top_categories), top_sessions)
 
 
+def _top_session_details(spark: SparkSession, tables: str, params: TaskParams, winners: DataFrame, most: int) -> DataFrame:
+    # The raw rows are joined, so that only those of the chosen sessions are turned into typed actions.
+    chosen = cat.top_session_details(catalog.raw_actions(spark, tables), winners, most)
+    return act.actions_by_date(chosen, params.start_date, params.end_date, keep=("category_id",))
+
+
 def top_session_details(
     spark: SparkSession,
     tables: str,
@@ -318,7 +324,7 @@ def top_session_details(
 ) -> DataFrame:
     ranged, cohort = _cohort(spark, tables, params)
     winners = _top_sessions(ses.cohort_actions(ranged, cohort), top_categories, top_sessions)
-    return cat.top_session_details(ranged, winners, top_categories * top_sessions)
+    return _top_session_details(spark, tables, params, winners, top_categories * top_sessions)
 
 
 def session_details(
@@ -335,7 +341,7 @@ def session_details(
     cohort = saved(cohort)
     sampled = smp.sample_details(ranged, _sample(cohort, sample_size, seed), sample_size)
     winners = _top_sessions(ses.cohort_actions(ranged, cohort), top_categories, top_sessions)
-    return cat.session_details(sampled, cat.top_session_details(ranged, winners, top_categories * top_sessions))
+    return cat.session_details(sampled, _top_session_details(spark, tables, params, winners, top_categories * top_sessions))
 
 
 # ---------------------------------------------------------------- page flow
