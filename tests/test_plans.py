@@ -5,6 +5,7 @@ import os
 import pytest
 
 from visitflow.operators import plan_utils
+from visitflow.operators import sessions as ses
 from visitflow.plans import batch, jobs
 
 
@@ -76,6 +77,20 @@ def test_only_actions_with_a_category_are_joined_to_the_cohort(spark, tables):
     assert "isnotnull(click_category_id" in _plan(jobs.category_scorecard(spark, tables)).split("LeftSemi", 1)[1]
 
 
+def test_actions_are_not_sorted_to_join_the_cohort(spark):
+    actions = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "session_id string, page_id bigint")
+    cohort = spark.createDataFrame([("a",), ("a",), (None,)], "session_id string")
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        joined = ses.cohort_actions(actions, cohort)
+        assert "Sort" not in _plan(joined)
+        assert [tuple(row) for row in joined.collect()] == [("a", 1), ("a", 1)]
+    finally:
+        spark.conf.set(broadcast, before)
+
+
 def test_only_clicks_on_top_categories_are_summed_up_by_session(spark, tables, monkeypatch):
     plans = []
     monkeypatch.setattr(jobs, "saved", lambda df: plans.append(_plan(df)) or plan_utils.saved(df))

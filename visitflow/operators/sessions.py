@@ -178,5 +178,8 @@ def cohort_actions(actions: DataFrame, cohort: DataFrame) -> DataFrame:
 
     A left semi join: each action appears once however the cohort side is shaped,
     and adaptive skew handling can split a hot session on the action side.
+    A task keeps only its share of the cohort's session ids in memory; the actions,
+    which are many more, pass by them unsorted.
     """
-    return actions.join(cohort.select("session_id"), "session_id", "left_semi").select(*actions.columns)
+    ids = cohort.select("session_id").hint("shuffle_hash")
+    return actions.join(ids, "session_id", "left_semi").select(*actions.columns)
